@@ -27,8 +27,8 @@ _SEGMENT = r'"[^"]*"?|[^"]+'
 # Stands in for a comma inside quotes while the line is split.
 _MASK = "\u0001"
 
-_INT_MIN, _INT_MAX = -2147483648, 2147483647
-_DOUBLE_MAX = 1.7976931348623157e308
+INT_MIN, INT_MAX = -2147483648, 2147483647
+DOUBLE_MAX = 1.7976931348623157e308
 
 
 def strip_one_cr(text: Column) -> Column:
@@ -73,19 +73,19 @@ def decimal_value(field: Column) -> Column:
     """The field as a finite double, or null when it is not a decimal number."""
     text = trim_white(field)
     value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) <= F.lit(_DOUBLE_MAX)), value)
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) <= F.lit(DOUBLE_MAX)), value)
 
 
 def whole_value(field: Column) -> Column:
     """The field as an INT when it is a decimal number with no fraction ('35.00' is 35)."""
     value = decimal_value(field)
-    return F.when((value == F.floor(value)) & value.between(_INT_MIN, _INT_MAX), value.cast("int"))
+    return F.when((value == F.floor(value)) & value.between(INT_MIN, INT_MAX), value.cast("int"))
 
 
 def date_value(field: Column, layouts=("yyyy-M-d",)) -> Column:
     """The field as a DATE when it is a real date in one of ``layouts``."""
     parsed = None
     for layout in layouts:
-        candidate = F.when(field.rlike(DATE_LAYOUTS[layout]), F.try_to_date(field, F.lit(layout)))
+        candidate = F.when(field.rlike(DATE_LAYOUTS[layout]), F.try_to_date(field, layout))
         parsed = candidate if parsed is None else F.coalesce(parsed, candidate)
     return parsed

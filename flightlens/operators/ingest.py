@@ -21,16 +21,6 @@ BLANK, VALID, INVALID = "blank", "valid", "invalid"
 ON_ERROR_MODES = ("drop", "fail")
 
 
-def _typed_field(field: Column, kind: str, date_layouts) -> Column:
-    if kind == "text":
-        return field
-    if kind == "date":
-        return C.date_value(field, date_layouts)
-    if kind == "decimal":
-        return C.decimal_value(field)
-    return C.whole_value(field)
-
-
 def classify_lines(lines: DataFrame, text_col: str = "value", strip_cr: bool = True,
                    date_layouts=("yyyy-M-d",)) -> DataFrame:
     """Add ``line_status``, ``reason`` and the twelve typed flight columns.
@@ -39,20 +29,42 @@ def classify_lines(lines: DataFrame, text_col: str = "value", strip_cr: bool = T
     fault of an invalid line: its field count, a header, or the first field
     that is not a real date or a finite (whole) number. Typed columns are
     filled for valid lines only.
+
+    The parse runs as a chain of projections, each step computed once per
+    row and referenced by name in the next (split, unquote, trim, cast,
+    check), so every regular expression runs once per field.
     """
+    keep = list(lines.columns)
     text = F.col(text_col)
     if strip_cr:
         text = C.strip_one_cr(text)
-    staged = lines.select("*", text.alias("_line")).select(
-        "*",
-        C.is_blank(F.col("_line")).alias("_blank"),
-        F.when(~C.is_blank(F.col("_line")), C.split_csv(F.col("_line"))).alias("_fields"),
-    )
-    parsed = [
-        _typed_field(C.unquote(F.get(F.col("_fields"), i)), kind, date_layouts).alias(f"_p_{name}")
-        for i, (name, _, kind) in enumerate(FLIGHT_COLUMNS)
-    ]
-    staged = staged.select("*", F.size("_fields").alias("_n"), *parsed)
+    kinds = {name: kind for name, _, kind in FLIGHT_COLUMNS}
+    numeric = [n for n in FLIGHT_NAMES if kinds[n] in ("decimal", "whole")]
+
+    df = lines.select("*", text.alias("_line"))
+    df = df.select("*", C.is_blank(F.col("_line")).alias("_blank"))
+    df = df.select("*", F.when(~F.col("_blank"), C.split_csv(F.col("_line"))).alias("_fields"))
+    df = df.select("*", F.size("_fields").alias("_n"),
+                   *[F.get(F.col("_fields"), i).alias(f"_r_{n}") for i, n in enumerate(FLIGHT_NAMES)])
+    df = df.select(*[c for c in df.columns if not c.startswith("_r_")],
+                   *[C.unquote(F.col(f"_r_{n}")).alias(f"_f_{n}") for n in FLIGHT_NAMES])
+    df = df.select("*", *[C.trim_white(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in numeric])
+    df = df.select("*", *[F.when(F.col(f"_t_{n}").rlike(C.DECIMAL_PATTERN),
+                                 F.col(f"_t_{n}").try_cast("double")).alias(f"_d_{n}") for n in numeric])
+    typed = {}
+    for name in FLIGHT_NAMES:
+        kind = kinds[name]
+        if kind == "text":
+            typed[name] = F.col(f"_f_{name}")
+        elif kind == "date":
+            typed[name] = C.date_value(F.col(f"_f_{name}"), date_layouts)
+        elif kind == "decimal":
+            d = F.col(f"_d_{name}")
+            typed[name] = F.when(F.abs(d) <= F.lit(C.DOUBLE_MAX), d)
+        else:
+            d = F.col(f"_d_{name}")
+            typed[name] = F.when((d == F.floor(d)) & d.between(C.INT_MIN, C.INT_MAX), d.cast("int"))
+    df = df.select(*keep, "_line", "_blank", "_n", *[typed[n].alias(f"_p_{n}") for n in FLIGHT_NAMES])
 
     reason = F.when(F.col("_n") != len(FLIGHT_COLUMNS),
                     F.concat(F.lit("field count "), F.col("_n").cast("string")))
@@ -60,21 +72,35 @@ def classify_lines(lines: DataFrame, text_col: str = "value", strip_cr: bool = T
     for (name, _, kind), label in zip(FLIGHT_COLUMNS, CSV_FIELDS):
         if kind != "text":
             reason = reason.when(F.col(f"_p_{name}").isNull(), F.lit(f"bad {label}"))
+    df = df.select("*", F.when(~F.col("_blank"), reason).alias("reason"))
     status = (F.when(F.col("_blank"), F.lit(BLANK))
-              .when(F.col("_reason").isNull(), F.lit(VALID))
+              .when(F.col("reason").isNull(), F.lit(VALID))
               .otherwise(F.lit(INVALID)))
-    keep = [c for c in lines.columns]
-    typed = [F.when(F.col("line_status") == VALID, F.col(f"_p_{n}")).alias(n) for n in FLIGHT_NAMES]
-    return (staged
-            .select("*", F.when(~F.col("_blank"), reason).alias("_reason"))
-            .select(*keep, status.alias("line_status"), F.col("_reason"), *[f"_p_{n}" for n in FLIGHT_NAMES])
-            .select(*keep, "line_status", F.col("_reason").alias("reason"), *typed))
+    df = df.select(*keep, "reason", *[f"_p_{n}" for n in FLIGHT_NAMES], status.alias("line_status"))
+    valid = F.col("line_status") == VALID
+    return df.select(*keep, "line_status", "reason",
+                     *[F.when(valid, F.col(f"_p_{n}")).alias(n) for n in FLIGHT_NAMES])
+
+
+def select_by_status(classified: DataFrame, statuses, columns, fail_on_invalid: Column | None = None) -> DataFrame:
+    """Rows whose ``line_status`` is in ``statuses``, projected to ``columns``.
+
+    The rows are selected by a generator over a zero- or one-element array
+    instead of a filter: a filter on ``line_status`` would be pushed below
+    the parse and have the whole parse inlined into its condition, so each
+    line would be parsed again there. With ``fail_on_invalid`` set, an
+    invalid line raises that message and stops the job.
+    """
+    wanted = F.col("line_status").isin(*statuses)
+    if fail_on_invalid is not None:
+        wanted = F.when(F.col("line_status") == INVALID, F.raise_error(fail_on_invalid)).otherwise(wanted)
+    payload = F.array(F.struct(*[F.col(c) for c in columns]))
+    return classified.select(F.inline(F.when(wanted, payload)))
 
 
-def _fail_fast(classified: DataFrame, where: Column) -> Column:
-    """A filter condition that stops the job at the first invalid line."""
-    return F.when(F.col("line_status") == INVALID, F.raise_error(where)).otherwise(
-        F.col("line_status") == VALID)
+def _fail_message(keep) -> Column:
+    return F.concat_ws(" ", F.lit("invalid flight record:"),
+                       *[F.col(c).cast("string") for c in keep], F.col("reason"))
 
 
 def valid_flights(classified: DataFrame, keep=(), on_error: str = "drop") -> DataFrame:
@@ -84,18 +110,13 @@ def valid_flights(classified: DataFrame, keep=(), on_error: str = "drop") -> Dat
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
-    if on_error == "fail":
-        where = F.concat_ws(" ", F.lit("invalid flight record:"),
-                            *[F.col(c).cast("string") for c in keep], F.col("reason"))
-        cond = _fail_fast(classified, where)
-    else:
-        cond = F.col("line_status") == VALID
-    return classified.where(cond).select(*FLIGHT_NAMES, *keep)
+    fail = _fail_message(keep) if on_error == "fail" else None
+    return select_by_status(classified, [VALID], [*FLIGHT_NAMES, *keep], fail)
 
 
 def rejected_lines(classified: DataFrame, keep=(), text_col: str = "value") -> DataFrame:
     """The invalid lines with their provenance, text as stored, and reason."""
-    return classified.where(F.col("line_status") == INVALID).select(*keep, text_col, "reason")
+    return select_by_status(classified, [INVALID], [*keep, text_col, "reason"])
 
 
 def ingest_lines(lines: DataFrame, date_layouts=("yyyy-M-d",), on_error: str = "drop"):
