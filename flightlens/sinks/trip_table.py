@@ -20,12 +20,15 @@ from flightlens.schema import TRIP_NAMES, TRIP_SCHEMA
 
 
 def write_trip_table(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write trips partitioned by depdate, one task per date so each date is one file.
+    """Write trips partitioned by depdate; each date is one file written by one task.
 
-    With ``mode="overwrite"`` under dynamic partition overwrite only the dates
-    present in ``trips`` are replaced.
+    The shuffle has the session's number of shuffle partitions, so the dates
+    spread over that many writer tasks. With ``mode="overwrite"`` under
+    dynamic partition overwrite only the dates present in ``trips`` are
+    replaced.
     """
-    (trips.select(*TRIP_NAMES).repartition("depdate")
+    writers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (trips.select(*TRIP_NAMES).repartition(writers, "depdate")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("depdate").parquet(path))
 
