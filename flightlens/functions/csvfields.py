@@ -66,7 +66,8 @@ def unquote(field: Column) -> Column:
 
 
 def trim_white(field: Column) -> Column:
-    return F.regexp_replace(field, f"^{WHITE}+|{WHITE}+$", "")
+    """Remove ASCII white space at both ends."""
+    return F.btrim(field, F.lit(" \t\n\r\f\u000b"))
 
 
 def decimal_value(field: Column) -> Column:

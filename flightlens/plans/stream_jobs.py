@@ -24,8 +24,14 @@ from flightlens.streaming import jobs
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic dump of ``data_dir`` as a message stream."""
-    return read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True)
+    """The topic dump of ``data_dir`` as a message stream.
+
+    The dump is one file and arrives as one partition per micro-batch (as a
+    topic with one partition would), so messages are dealt round-robin over
+    the cores before they are parsed.
+    """
+    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

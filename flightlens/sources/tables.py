@@ -9,6 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    A small input can arrive as a single Parquet row group, which Spark
+    scans in one task. When there are fewer partitions than the default
+    parallelism the rows are dealt round-robin over that many; a large
+    input already has more splits than cores and passes through without a
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,9 +38,9 @@ def ontime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the landing folder's CSV files: ``file_name, line_no, value``."""
-    return read_table(spark, data_dir, "ontime_lines")
+    return spread(read_table(spark, data_dir, "ontime_lines"))
 
 
 def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the flight topic, in the shape a Kafka source yields."""
-    return read_table(spark, data_dir, "ontime_messages")
+    return spread(read_table(spark, data_dir, "ontime_messages"))
