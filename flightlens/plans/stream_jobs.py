@@ -17,6 +17,7 @@ from flightlens.operators.ingest import message_flights
 from flightlens.plans.flight_trips import trips_sql
 from flightlens.plans.landing_jobs import INGEST_FLIGHT_MESSAGES_SQL
 from flightlens.session import new_work_dir
+from flightlens.sinks import storage
 from flightlens.sinks.trip_table import merge_into_trip_table, read_trip_table, write_trip_table
 from flightlens.sources.tables import read_table
 from flightlens.sources.topic import read_topic_archive
@@ -143,9 +144,7 @@ def batch_local_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = trips.best_trips(message_flights(batch))
-        if batch_id == 0 and not spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target).getFileSystem(
-                spark.sparkContext._jsc.hadoopConfiguration()).exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        if not storage.exists(spark, target):
             write_trip_table(fresh, target)
         else:
             merge_into_trip_table(spark, fresh, target, staging)

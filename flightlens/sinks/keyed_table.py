@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.sinks import storage
+
 SEED = "seed"
 _PREFIX = "version="
 
@@ -31,26 +33,11 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    # -- storage helpers -------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def _complete(self, folder: str) -> bool:
-        fs, jvm = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")))
-
     def versions(self) -> list[int]:
         """Batch ids with a complete version, ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
         found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX) and self._complete(str(status.getPath())):
+        for name in storage.subfolders(self.spark, self.root):
+            if name.startswith(_PREFIX) and storage.is_complete(self.spark, f"{self.root}/{name}"):
                 found.append(int(name[len(_PREFIX):]))
         return sorted(found)
 
@@ -62,7 +49,7 @@ class KeyedTable:
         if done:
             return self.version_path(done[-1])
         seed = f"{self.root}/{SEED}"
-        return seed if self._complete(seed) else None
+        return seed if storage.is_complete(self.spark, seed) else None
 
     # -- table operations --------------------------------------------------------
     def seed(self, rows: DataFrame) -> None:
@@ -78,7 +65,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Replace or add ``rows`` by key as version ``batch_id``; False when already done."""
-        if self._complete(self.version_path(batch_id)):
+        if storage.is_complete(self.spark, self.version_path(batch_id)):
             return False
         current = self.current_path()
         if current is None:

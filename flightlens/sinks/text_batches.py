@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.sinks import storage
+
 
 def csv_field(col: Column) -> Column:
     """The value as a CSV field: wrapped in double quotes (inner quotes doubled)
@@ -23,12 +25,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
-
 def save_text_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> bool:
     """Write ``lines`` (one string column) as the single file of the batch's folder.
 
@@ -36,7 +32,7 @@ def save_text_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id:
     through one task, so use it for per-batch summaries, not raw data.
     """
     folder = batch_folder(root, batch_id)
-    if _complete(spark, folder):
+    if storage.is_complete(spark, folder):
         return False
     lines.repartition(1).write.mode("overwrite").text(folder)
     return True

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flight_exprs import truncate
 from flightlens.operators import metrics, trips
 from flightlens.operators.ingest import message_flights
+from flightlens.sinks import storage
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.trip_table import read_trip_table, write_trip_table
 from flightlens.streaming.runner import run_stream
@@ -210,10 +211,8 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
     and a route whose final airport changed leaves no stale row behind.
     """
     legs_schema = changed.schema
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(legs_path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     dates = changed.select("flight_date").distinct()
-    if fs.exists(fs_path):
+    if storage.exists(spark, legs_path):
         stored = spark.read.schema(legs_schema).parquet(legs_path)
         touched = stored.join(dates, "flight_date", "left_semi")
         both = touched.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")).unionByName(

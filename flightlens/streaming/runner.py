@@ -11,33 +11,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-OWNER_FILE = "_flightlens_job"
-
+from flightlens.sinks import storage
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+OWNER_FILE = "_flightlens_job"
 
 
 def claim_checkpoint(spark: SparkSession, checkpoint: str, job: str) -> None:
     """Mark ``checkpoint`` as owned by ``job``; raise if another job owns it."""
-    fs, jvm = _fs(spark, checkpoint)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/{OWNER_FILE}")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            owner = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        if owner != job:
-            raise RuntimeError(f"checkpoint {checkpoint} belongs to job {owner!r}, not {job!r}")
-        return
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(job.encode("utf-8")))
-    finally:
-        out.close()
+    marker = f"{checkpoint.rstrip('/')}/{OWNER_FILE}"
+    owner = storage.read_small_text(spark, marker)
+    if owner is None:
+        storage.write_small_text(spark, marker, job)
+    elif owner != job:
+        raise RuntimeError(f"checkpoint {checkpoint} belongs to job {owner!r}, not {job!r}")
 
 
 def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:

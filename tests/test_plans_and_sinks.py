@@ -118,3 +118,24 @@ def test_merge_best_replaces_only_strictly_better(spark, scratch):
     merge_into_trip_table(spark, new, path, os.path.join(scratch, "staging"))
     assert sorted(tuple(r) for r in read_trip_table(spark, path).collect()) == once
     assert merge_best(old, old).where(F.col("total_delay").isNull()).count() == 0
+
+
+def test_write_to_store_replaces_by_key(spark, scratch):
+    from flightlens.sinks.console import write_to_store
+    folder = os.path.join(scratch, "store")
+    os.makedirs(folder)
+
+    def factory():
+        class FolderStore:
+            """A made-up key-value store that keeps items in a folder, one file per key."""
+
+            def put_many(self, items):
+                for item in items:
+                    with open(os.path.join(folder, f"{item['airport']}.txt"), "w", encoding="utf-8") as out:
+                        out.write(str(item["flights"]))
+        return FolderStore()
+
+    df = spark.createDataFrame([("AAA", 1), ("BBB", 2), ("CCC", 3)], "airport string, flights long").repartition(2)
+    write_to_store(df, factory, batch_size=2)
+    write_to_store(df, factory, batch_size=2)
+    assert sorted(os.listdir(folder)) == ["AAA.txt", "BBB.txt", "CCC.txt"]
