@@ -119,6 +119,22 @@ def rejected_lines(classified: DataFrame, keep=(), text_col: str = "value") -> D
     return select_by_status(classified, [INVALID], [*keep, text_col, "reason"])
 
 
+def parse_flights(lines: DataFrame, date_formats=("yyyy-M-d",), on_error: str = "fail",
+                  text_col: str = "value", keep=()) -> DataFrame:
+    """Typed flights from text records, one per non-blank line.
+
+    ``on_error`` decides what an invalid line does: ``"fail"`` stops the job
+    at the first one, ``"drop"`` leaves it out, and ``"keep"`` returns every
+    non-blank line with the typed columns null and an ``error`` column
+    naming the fault.
+    """
+    classified = classify_lines(lines, text_col=text_col, date_layouts=date_formats)
+    if on_error == "keep":
+        return select_by_status(classified.withColumnRenamed("reason", "error"), [VALID, INVALID],
+                                [*FLIGHT_NAMES, *keep, "error"])
+    return valid_flights(classified, keep, on_error)
+
+
 def ingest_lines(lines: DataFrame, date_layouts=("yyyy-M-d",), on_error: str = "drop"):
     """Classify landed lines ``(file_name, line_no, value)``.
 

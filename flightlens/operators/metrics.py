@@ -158,3 +158,16 @@ def best_pairs(flights: DataFrame, keys, measure: str, names, k: int = 10) -> Da
     means = mean_delay(flights, keys, measure, "mean_delay")
     renamed = means.select(*[F.col(a).alias(b) for a, b in zip(keys, names)], "mean_delay")
     return rank_lowest(renamed, names, k)
+
+
+def label_airlines(ranking: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Add each ranked airline's code, name and years of service.
+
+    A left join from the ranking (at most k rows), so an id missing from the
+    airline table keeps its row with null labels. Adaptive execution
+    broadcasts the airline table only when its measured size is small; the
+    ranking side is bounded by k either way.
+    """
+    labels = airlines.select("airline_id", "carrier", "airline_name", "first_year", "last_year")
+    return ranking.join(labels, "airline_id", "left").select(
+        *ranking.columns, "carrier", "airline_name", "first_year", "last_year")

@@ -124,6 +124,22 @@ FROM ontime WHERE arr_delay IS NOT NULL AND airline_id IS NOT NULL GROUP BY airl
 """, "airline_id")
 
 
+def best_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten airlines with the lowest mean arrival delay, labelled from the airline table.
+
+    A carrier code that served two airlines appears once per airline, each
+    with its own name and years.
+    """
+    ranking = M.best_airlines(ontime(spark, data_dir))
+    return M.label_airlines(ranking, read_table(spark, data_dir, "airlines"))
+
+
+BEST_AIRLINE_NAMES_SQL = f"""
+SELECT r.rank, r.airline_id, r.mean_delay, a.carrier, a.airline_name, a.first_year, a.last_year
+FROM ({BEST_AIRLINES_SQL}) r LEFT JOIN airlines a ON a.airline_id = r.airline_id
+"""
+
+
 def airport_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean departure delay per origin and carrier, truncated toward zero."""
     return M.airport_carrier_delay(ontime(spark, data_dir))

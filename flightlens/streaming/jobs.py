@@ -177,15 +177,26 @@ _LEG_KEYS = ["kind", "flight_date", "origin", "dest"]
 _LEG_ORDER = ["delay", "carrier", "flight_num", "dep_time", "dep_delay", "arr_delay"]
 
 
-def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON) -> DataFrame:
-    """The least delayed morning and afternoon legs per (date, origin, destination) so far."""
+def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON, watermark: str | None = None) -> DataFrame:
+    """The least delayed morning and afternoon legs per (date, origin, destination) so far.
+
+    Without ``watermark`` every leg stays in state, since files and messages
+    may arrive long after later dates. For a feed in date order,
+    ``watermark`` (for example ``"3 days"``) lets Spark drop the state of
+    dates that far behind the newest one, and ignore flights that late.
+    """
     flights = message_flights(messages).where(
         F.col("dep_time").isNotNull() & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
     kind = F.when(F.col("dep_time") < cutoff, F.lit("first")).when(F.col("dep_time") > cutoff, F.lit("second"))
     legs = flights.select(kind.alias("kind"), "flight_date", "origin", "dest", "carrier", "flight_num",
                           "dep_time", "dep_delay", "arr_delay",
                           (F.col("dep_delay") + F.col("arr_delay")).alias("delay")).where(F.col("kind").isNotNull())
-    best = legs.groupBy(*_LEG_KEYS).agg(F.min(F.struct(*_LEG_ORDER)).alias("b"))
+    keys = list(_LEG_KEYS)
+    if watermark:
+        legs = legs.withColumn("event_time", F.col("flight_date").cast("timestamp")).withWatermark(
+            "event_time", watermark)
+        keys.append("event_time")
+    best = legs.groupBy(*keys).agg(F.min(F.struct(*_LEG_ORDER)).alias("b"))
     return best.select(*_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
 
 
@@ -236,10 +247,15 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
 
 
 def best_trip_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                    trigger: str | None = "available-now", timeout: float | None = None) -> DataFrame:
-    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches."""
+                    trigger: str | None = "available-now", timeout: float | None = None,
+                    watermark: str | None = None) -> DataFrame:
+    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches.
+
+    ``watermark`` bounds the leg state for feeds in date order; see
+    :func:`running_best_legs`.
+    """
     legs_path, trips_path, staging = f"{target}/legs", f"{target}/trips", f"{target}/staging"
-    writer = running_best_legs(messages).writeStream.outputMode("update").foreachBatch(_each_batch(
+    writer = running_best_legs(messages, watermark=watermark).writeStream.outputMode("update").foreachBatch(_each_batch(
         lambda batch, batch_id: refresh_trips(spark, batch, legs_path, trips_path, staging, batch_id)))
     run_stream(spark, writer, checkpoint, "best_trip_table", trigger, timeout)
     return read_trip_table(spark, trips_path)
