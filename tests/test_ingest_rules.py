@@ -143,3 +143,12 @@ def test_landing_file_names_are_relative(spark, scratch):
         out.write("a\nb\n")
     names = {r["file_name"] for r in read_landing_lines(spark, folder).select(F.col("file_name")).collect()}
     assert names == {"x y.csv"}
+
+
+def test_parse_flights_modes(spark):
+    lines = lines_frame(spark, [GOOD, "", "2008-02-28,AAA,800"])
+    assert ingest.parse_flights(lines, on_error="drop").count() == 1
+    kept = {(r["origin"], r["error"]) for r in ingest.parse_flights(lines, on_error="keep").collect()}
+    assert kept == {(None, "field count 3"), ("AAA", None)}
+    with pytest.raises(Exception, match="invalid flight record"):
+        ingest.parse_flights(lines, on_error="fail").collect()

@@ -132,3 +132,13 @@ def test_checkpoint_of_another_job_is_refused(spark, scratch):
         assert "belongs to job" in str(err)
     else:
         raise AssertionError("a foreign checkpoint was accepted")
+
+
+def test_watermark_keeps_answers_for_a_feed_in_date_order(spark, scratch):
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    ordered = sorted(EDGE_ROWS, key=lambda r: r.split(",")[0])
+    topic.send(*ordered[:4])
+    topic.send(*ordered[4:])
+    got = jobs.best_trip_table(spark, topic.stream(), os.path.join(scratch, "t"), os.path.join(scratch, "c"),
+                               watermark="3 days")
+    assert table_rows(got, *TRIP_COLS) == table_rows(trips.best_trips(flights_from_rows(spark)), *TRIP_COLS)
