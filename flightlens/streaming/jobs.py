@@ -200,10 +200,15 @@ def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON, watermark:
     return best.select(*_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
 
 
-def _write_by_date(rows: DataFrame, path: str) -> None:
+def _month(date_col):
+    return F.date_format(date_col, "yyyy-MM")
+
+
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    """Replace the month partitions present in ``rows`` of the legs table."""
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition(writers, "flight_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("flight_date").parquet(path))
+    (rows.withColumn("month", _month(F.col("flight_date"))).repartition(writers, "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
 def _legs_as_flights(legs: DataFrame) -> DataFrame:
@@ -215,18 +220,18 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
                   batch_id: int) -> None:
     """Fold changed legs into the legs table and recompute the trips of every affected date.
 
-    Both tables are partitioned by date and only the touched dates are
-    rewritten. The merged legs are staged before they replace their dates,
-    so no job overwrites files it reads. Recomputing a date from the legs
-    table is deterministic, so a replayed batch writes the same rows again,
-    and a route whose final airport changed leaves no stale row behind.
+    The legs table is the job's own store, partitioned by month; the trip
+    table is partitioned by depdate, and only the touched months and dates
+    are rewritten. The merged legs are staged before they replace their
+    months, so no job overwrites files it reads. Recomputing a date from the
+    legs table is deterministic, so a replayed batch writes the same rows
+    again, and a route whose final airport changed leaves no stale row.
     """
     legs_schema = changed.schema
-    dates = changed.select("flight_date").distinct()
+    months = changed.select(_month(F.col("flight_date")).alias("month")).distinct()
     if storage.exists(spark, legs_path):
-        stored = spark.read.schema(legs_schema).parquet(legs_path)
-        touched = stored.join(dates, "flight_date", "left_semi")
-        both = touched.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")).unionByName(
+        stored = spark.read.parquet(legs_path).join(months, "month", "left_semi").drop("month")
+        both = stored.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")).unionByName(
             changed.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")))
         merged = both.groupBy(*_LEG_KEYS).agg(F.min("b").alias("b")).select(
             *_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
@@ -234,13 +239,15 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
         merged = changed
     staged = f"{staging.rstrip('/')}/legs-{batch_id}"
     merged.write.mode("overwrite").parquet(staged)
-    _write_by_date(spark.read.parquet(staged), legs_path)
+    _write_by_month(spark.read.schema(legs_schema).parquet(staged), legs_path)
 
     depdates = changed.select(F.when(F.col("kind") == "first", F.col("flight_date"))
                               .otherwise(F.date_sub("flight_date", trips.GAP_DAYS)).alias("depdate")).distinct()
     window = depdates.select(F.col("depdate").alias("flight_date")).unionByName(
         depdates.select(F.date_add("depdate", trips.GAP_DAYS).alias("flight_date"))).distinct()
-    legs = spark.read.schema(legs_schema).parquet(legs_path).join(window, "flight_date", "left_semi")
+    window_months = window.select(_month(F.col("flight_date")).alias("month")).distinct()
+    legs = (spark.read.parquet(legs_path).join(window_months, "month", "left_semi")
+            .join(window, "flight_date", "left_semi"))
     fresh = trips.best_trips(_legs_as_flights(legs))
     keep = fresh.join(depdates.select(F.col("depdate").cast("string").alias("depdate")), "depdate", "left_semi")
     write_trip_table(keep, trips_path)
