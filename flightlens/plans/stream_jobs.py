@@ -156,11 +156,11 @@ def batch_local_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL of the final tables ------------------------------------------------
 
-_MESSAGE_FLIGHTS = f"({INGEST_FLIGHT_MESSAGES_SQL})"
+VALID_MESSAGE_FLIGHTS_SQL = f"({INGEST_FLIGHT_MESSAGES_SQL})"
 
 STREAM_AIRPORT_TRAFFIC_TABLE_SQL = f"""
 SELECT airport, count(*) AS flights
-FROM (SELECT origin AS airport FROM {_MESSAGE_FLIGHTS} a UNION ALL SELECT dest FROM {_MESSAGE_FLIGHTS} b) v
+FROM (SELECT origin AS airport FROM {VALID_MESSAGE_FLIGHTS_SQL} a UNION ALL SELECT dest FROM {VALID_MESSAGE_FLIGHTS_SQL} b) v
 GROUP BY airport
 """
 
@@ -177,7 +177,7 @@ BUSIEST_AIRPORTS_TWO_STAGE_SQL = STREAM_BUSIEST_AIRPORTS_SQL
 
 STREAM_WEEKDAY_DELAY_RANKING_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY mean_delay, day_of_week) AS INTEGER) AS rank, day_of_week, mean_delay
-FROM (SELECT day_of_week, avg(arr_delay) AS mean_delay FROM {_MESSAGE_FLIGHTS} f GROUP BY day_of_week) m
+FROM (SELECT day_of_week, avg(arr_delay) AS mean_delay FROM {VALID_MESSAGE_FLIGHTS_SQL} f GROUP BY day_of_week) m
 WHERE mean_delay IS NOT NULL
 ORDER BY mean_delay, day_of_week
 LIMIT 10
@@ -186,7 +186,7 @@ LIMIT 10
 STREAM_AIRPORT_CARRIER_DELAY_TABLE_SQL = f"""
 WITH fresh AS (
   SELECT origin AS airport, carrier, CAST(trunc(avg(dep_delay)) AS BIGINT) AS average_delay
-  FROM {_MESSAGE_FLIGHTS} f GROUP BY origin, carrier
+  FROM {VALID_MESSAGE_FLIGHTS_SQL} f GROUP BY origin, carrier
 )
 SELECT airport, carrier, average_delay FROM carrier_delay_board b
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.airport = b.airport AND f.carrier = b.carrier)
@@ -196,12 +196,12 @@ SELECT airport, carrier, average_delay FROM fresh
 
 STREAM_ROUTE_DEPARTURE_DELAY_TABLE_SQL = f"""
 SELECT origin AS airport, dest AS destination, CAST(trunc(avg(dep_delay)) AS BIGINT) AS average_delay
-FROM {_MESSAGE_FLIGHTS} f GROUP BY origin, dest
+FROM {VALID_MESSAGE_FLIGHTS_SQL} f GROUP BY origin, dest
 """
 
 STREAM_ROUTE_ARRIVAL_DELAY_TABLE_SQL = f"""
 SELECT origin, dest AS destination, CAST(trunc(avg(arr_delay)) AS BIGINT) AS average_delay
-FROM {_MESSAGE_FLIGHTS} f GROUP BY origin, dest
+FROM {VALID_MESSAGE_FLIGHTS_SQL} f GROUP BY origin, dest
 """
 
-STREAM_BEST_TRIP_TABLE_SQL = trips_sql(per_destination=False, best=True, source=_MESSAGE_FLIGHTS)
+STREAM_BEST_TRIP_TABLE_SQL = trips_sql(per_destination=False, best=True, source=VALID_MESSAGE_FLIGHTS_SQL)

@@ -4,9 +4,9 @@
 table schema instead of letting partition discovery guess a date type.
 
 Merging new trips rewrites only the depdate partitions the new trips touch:
-the merged rows of those dates are first staged in a folder of their own,
-then swapped into the table with a dynamic partition overwrite, so the job
-never overwrites files it is still reading.
+the merged rows of those dates are first staged (unpartitioned) in a folder
+of their own, then swapped into the table with a dynamic partition
+overwrite, so the job never overwrites files it is still reading.
 """
 
 from __future__ import annotations
@@ -69,5 +69,5 @@ def merge_into_trip_table(spark: SparkSession, new: DataFrame, path: str, stagin
     dates = new.select("depdate").distinct()
     affected = current.join(dates, "depdate", "left_semi")
     staged_path = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    write_trip_table(merge_best(affected, new), staged_path)
-    write_trip_table(read_trip_table(spark, staged_path), path)
+    merge_best(affected, new).write.parquet(staged_path)
+    write_trip_table(spark.read.schema(TRIP_SCHEMA).parquet(staged_path), path)
