@@ -35,3 +35,15 @@ def publish_stream(messages: DataFrame, servers: str, topic: str, checkpoint: st
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     return writer.start()
+
+
+def publish_files(spark, folder: str, servers: str, topic: str, pattern: str = "*.csv",
+                  options: dict | None = None) -> None:
+    """Load every line of the folder's matching files into ``topic``, one message per line.
+
+    The load is distributed over the files' blocks, so order across files
+    is not kept; a trailing carriage return stays in the message.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").text(folder))
+    publish(lines_as_messages(lines), servers, topic, options)
