@@ -17,6 +17,8 @@ from flightlens.sinks import landed
 from flightlens.sinks.topic import lines_as_messages
 from flightlens.sinks.trip_table import read_trip_table, write_trip_table
 from flightlens.sources.tables import landed_lines, topic_dump
+from flightlens.sources.topic import read_topic_archive
+from flightlens.streaming.jobs import ingest_topic_stream
 
 LINE_KEYS = ("file_name", "line_no")
 RECORD_KEYS = ("partition", "offset", "record_no")
@@ -88,12 +90,17 @@ def split_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flights decoded from the topic, with partition, offset and record number."""
-    records = ingest.message_records(topic_dump(spark, data_dir))
-    classified = ingest.classify_lines(records, text_col="line", strip_cr=False)
-    root = new_work_dir(spark, "topic_landing")
-    landed.write_landed(landed.landed_rows(classified, RECORD_KEYS, text_col="line"), root)
-    return landed.read_flights(spark, root, RECORD_KEYS)
+    """Typed flights decoded from the topic, with partition, offset and record number.
+
+    Runs the streaming ingestion over the topic dump from its first offset,
+    so the flights and quarantine are written batch by batch with the
+    offsets committed in a checkpoint.
+    """
+    work = new_work_dir(spark, "topic_landing")
+    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True)
+    ingest_topic_stream(spark, stream.repartition(spark.sparkContext.defaultParallelism),
+                        f"{work}/landed", f"{work}/checkpoint")
+    return landed.read_flights(spark, f"{work}/landed", RECORD_KEYS)
 
 
 def message_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

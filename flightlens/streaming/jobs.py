@@ -295,3 +295,29 @@ def ingest_landing_stream(spark: SparkSession, folder: str, root: str, checkpoin
     stream = landing_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     return run_stream(spark, stream.writeStream.foreachBatch(handle), checkpoint, "ingest_landing_stream",
                       trigger, timeout)
+
+
+# --- topic ingestion -------------------------------------------------------------------
+
+def ingest_topic_stream(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
+                        trigger: str | None = "available-now", timeout: float | None = None,
+                        date_layouts=("yyyy-M-d",)):
+    """Decode the topic into typed flights and a quarantine as messages arrive.
+
+    Offsets are committed in the checkpoint with each batch, so a restart
+    resumes after the last committed batch. Each batch appends its flights
+    (with partition, offset and record number) and its invalid records
+    under its batch id; a replayed batch overwrites its own partitions.
+    """
+    from flightlens.operators.ingest import classify_lines, message_records
+    from flightlens.sinks import landed
+
+    keep = ("partition", "offset", "record_no")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_lines(message_records(batch), text_col="line", strip_cr=False,
+                                    date_layouts=date_layouts)
+        landed.append_landed_batch(landed.landed_rows(classified, keep, text_col="line"), root, batch_id)
+
+    return run_stream(spark, messages.writeStream.foreachBatch(handle), checkpoint, "ingest_topic_stream",
+                      trigger, timeout)

@@ -142,3 +142,20 @@ def test_watermark_keeps_answers_for_a_feed_in_date_order(spark, scratch):
     got = jobs.best_trip_table(spark, topic.stream(), os.path.join(scratch, "t"), os.path.join(scratch, "c"),
                                watermark="3 days")
     assert table_rows(got, *TRIP_COLS) == table_rows(trips.best_trips(flights_from_rows(spark)), *TRIP_COLS)
+
+
+def test_topic_ingestion_resumes_without_loss_or_repeat(spark, scratch):
+    from flightlens.operators.ingest import ingest_messages
+    from flightlens.sinks import landed
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    root, checkpoint = os.path.join(scratch, "landed"), os.path.join(scratch, "c")
+    topic.send(EDGE_ROWS[0] + "\r\n" + EDGE_ROWS[1], "", "bad,record")
+    jobs.ingest_topic_stream(spark, topic.stream(), root, checkpoint)
+    topic.send(*EDGE_ROWS[2:])
+    jobs.ingest_topic_stream(spark, topic.stream(), root, checkpoint)
+    keys = ("partition", "offset", "record_no")
+    got = landed.read_flights(spark, root, keys)
+    expected, _ = ingest_messages(read_topic_archive(spark, topic.folder))
+    cols = ("offset", "record_no", "origin", "flight_num")
+    assert table_rows(got, *cols) == table_rows(expected, *cols)
+    assert landed.read_quarantine(spark, root, keys, "line").count() == 1
