@@ -10,6 +10,7 @@ whole by one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,19 @@ def relative_name(path_col, prefix: str):
     return F.url_decode(stripped)
 
 
-def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
+# Largest block table sent whole to every task: one row per file block, so
+# about input bytes / split size rows (about 800k rows for 100 TB in 128 MB blocks).
+BROADCAST_BLOCKS = 2_000_000
+
+
+def number_lines(raw: DataFrame, prefix: str, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """Number the lines of a text scan within each file: ``file_name, line_no, value``.
 
     ``raw`` must come straight from a file scan (batch, or one micro-batch of
-    a file stream), so each row still knows its file and block.
+    a file stream), so each row still knows its file and block. The block
+    table is counted first; up to ``broadcast_blocks`` rows it is broadcast,
+    so the lines are numbered where they are read without a shuffle of the
+    text; beyond that the lines are joined to it by a shuffle.
     """
     tagged = raw.select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
                         F.monotonically_increasing_id().alias("_id"), "value")
@@ -41,6 +50,9 @@ def number_lines(raw: DataFrame, prefix: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    if offsets.count() <= broadcast_blocks:
+        offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, ["_path", "_block"])
     return numbered.select(
         relative_name(F.col("_path"), prefix).alias("file_name"),
