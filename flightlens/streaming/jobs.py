@@ -47,11 +47,12 @@ def _each_batch(handler):
 # --- running keyed tables ---------------------------------------------------------
 
 def keyed_table_job(spark: SparkSession, running: DataFrame, table: KeyedTable, checkpoint: str, job: str,
-                    trigger: str | None = "available-now", timeout: float | None = None):
+                    trigger: str | None = "available-now", timeout: float | None = None,
+                    stop_when_drained: bool = False):
     """Upsert each batch's changed rows of a running aggregate into ``table``."""
     writer = running.writeStream.outputMode("update").foreachBatch(
         _each_batch(lambda batch, batch_id: table.upsert(batch, batch_id)))
-    return run_stream(spark, writer, checkpoint, job, trigger, timeout)
+    return run_stream(spark, writer, checkpoint, job, trigger, timeout, stop_when_drained)
 
 
 def running_airport_traffic(messages: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def running_mean_delay(messages: DataFrame, keys, measure: str, names) -> DataFr
 
 
 def airport_traffic_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                          trigger: str | None = "available-now", timeout: float | None = None) -> KeyedTable:
+                          trigger: str | None = "available-now", timeout: float | None = None,
+                          stop_when_drained: bool = False) -> KeyedTable:
     """Keep a table of running departures plus arrivals per airport."""
     table = KeyedTable(spark, target, ["airport"])
     keyed_table_job(spark, running_airport_traffic(messages), table, checkpoint, "airport_traffic_table",
-                    trigger, timeout)
+                    trigger, timeout, stop_when_drained)
     return table
 
 

@@ -37,17 +37,22 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWr
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, job: str,
-               trigger: str | None = "available-now", timeout: float | None = None) -> StreamingQuery:
+               trigger: str | None = "available-now", timeout: float | None = None,
+               stop_when_drained: bool = False) -> StreamingQuery:
     """Start ``writer`` on ``checkpoint`` and wait for it.
 
     With an available-now or once trigger the call returns when the input is
-    drained. With an interval trigger it runs until stopped, or for
-    ``timeout`` seconds when given, then stops the query.
+    drained. With an interval trigger it runs until stopped, for ``timeout``
+    seconds when given, or, with ``stop_when_drained``, until everything
+    available has been processed; then it stops the query.
     """
     claim_checkpoint(spark, checkpoint, job)
     query = apply_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
     if trigger in (None, "available-now", "once"):
         query.awaitTermination()
+    elif stop_when_drained:
+        query.processAllAvailable()
+        query.stop()
     elif timeout is not None:
         if not query.awaitTermination(timeout):
             query.stop()

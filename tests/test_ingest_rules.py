@@ -152,3 +152,23 @@ def test_parse_flights_modes(spark):
     assert kept == {(None, "field count 3"), ("AAA", None)}
     with pytest.raises(Exception, match="invalid flight record"):
         ingest.parse_flights(lines, on_error="fail").collect()
+
+
+def test_landing_lines_round_trip(spark, small_dir, scratch):
+    table = spark.read.parquet(f"{small_dir}/ontime_lines.parquet")
+    rows = sorted(tuple(r) for r in table.select("file_name", "line_no", "value").collect())
+    folder = os.path.join(scratch, "landing")
+    by_file = {}
+    for name, _, value in rows:
+        by_file.setdefault(name, []).append(value)
+    for name, values in by_file.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write("".join(v + "\n" for v in values))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = sorted(tuple(r) for r in read_landing_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    assert back == rows
