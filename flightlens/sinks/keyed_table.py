@@ -11,8 +11,10 @@ among the new rows, adds the rest, and writes the result as a new version.
 Readers always open a complete version, so they see the whole old table or
 the whole new one; the job never overwrites files it is reading; and a
 batch id that already has a complete version is skipped, so replaying a
-batch changes nothing. Old versions stay for readers that still use them;
-pruning them is left to the table's operator.
+batch changes nothing. A table object keeps the newest ``retain`` of the
+versions it wrote itself and removes its older ones, so a long-running
+stream does not pile up a folder per batch; versions written by earlier
+runs are left to the table's operator.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ _PREFIX = "version="
 class KeyedTable:
     """A table keyed by ``keys`` stored as versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys):
+    def __init__(self, spark: SparkSession, root: str, keys, retain: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.retain = max(2, retain)
+        self._written: list[str] = []
 
     def versions(self) -> list[int]:
         """Batch ids with a complete version, ascending."""
@@ -74,4 +78,7 @@ class KeyedTable:
             old = self.spark.read.parquet(current)
             merged = old.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        self._written.append(self.version_path(batch_id))
+        while len(self._written) > self.retain:
+            storage.remove_own_folder(self.spark, self._written.pop(0))
         return True

@@ -53,3 +53,9 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this process wrote itself (callers pass only such folders)."""
+    fs, hpath = _fs_path(spark, folder)
+    fs.delete(hpath, True)

@@ -159,3 +159,11 @@ def test_topic_ingestion_resumes_without_loss_or_repeat(spark, scratch):
     cols = ("offset", "record_no", "origin", "flight_num")
     assert table_rows(got, *cols) == table_rows(expected, *cols)
     assert landed.read_quarantine(spark, root, keys, "line").count() == 1
+
+
+def test_keyed_table_keeps_its_newest_versions(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "board"), ["airport"], retain=2)
+    for batch_id in range(5):
+        table.upsert(spark.createDataFrame([("AAA", batch_id)], "airport string, flights long"), batch_id)
+    assert table.versions() == [3, 4]
+    assert table_rows(table.read(), "airport", "flights") == [("AAA", 4)]
