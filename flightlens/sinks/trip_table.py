@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schema import TRIP_NAMES, TRIP_SCHEMA
+from flightlens.sinks import storage
 
 
 def write_trip_table(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -71,3 +72,4 @@ def merge_into_trip_table(spark: SparkSession, new: DataFrame, path: str, stagin
     staged_path = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     merge_best(affected, new).write.parquet(staged_path)
     write_trip_table(spark.read.schema(TRIP_SCHEMA).parquet(staged_path), path)
+    storage.remove_own_folder(spark, staged_path)

@@ -242,6 +242,7 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
     staged = f"{staging.rstrip('/')}/legs-{batch_id}"
     merged.write.mode("overwrite").parquet(staged)
     _write_by_month(spark.read.schema(legs_schema).parquet(staged), legs_path)
+    storage.remove_own_folder(spark, staged)
 
     depdates = changed.select(F.when(F.col("kind") == "first", F.col("flight_date"))
                               .otherwise(F.date_sub("flight_date", trips.GAP_DAYS)).alias("depdate")).distinct()
