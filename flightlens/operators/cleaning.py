@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.flight_exprs import clock_minutes
@@ -45,3 +45,33 @@ def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """
     return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
+
+
+def late_records(flights: DataFrame, group: str = "file_name", order: str = "line_no",
+                 chunk: int = 100_000) -> DataFrame:
+    """Records dated earlier than some record before them in the same file (or partition).
+
+    For each record, ``latest_earlier_date`` is the latest ``flight_date``
+    among the records before it in ``order`` within its ``group``; a record
+    is late when its own date is earlier, by ``days_late`` days.
+
+    A running maximum over a whole file would gather the file in one task.
+    Instead the order is cut into chunks of ``chunk`` positions: one small
+    aggregate gives each chunk's latest date and, by a window over the
+    chunks of a file, the latest date before the chunk; a window within each
+    chunk (at most ``chunk`` rows) gives the latest date before the record
+    inside its chunk.
+    """
+    rows = flights.select(group, order, "flight_date",
+                          F.floor(F.col(order) / chunk).alias("_chunk"))
+    per_chunk = rows.groupBy(group, "_chunk").agg(F.max("flight_date").alias("_chunk_max"))
+    earlier_chunks = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before_chunk = per_chunk.select(group, "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_before_chunk"))
+    earlier_rows = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.select("*", F.max("flight_date").over(earlier_rows).alias("_before_row"))
+    latest = F.greatest(F.col("_before_chunk"), F.col("_before_row"))
+    joined = within.join(before_chunk, [group, "_chunk"]).select(group, order, "flight_date",
+                                                                 latest.alias("latest_earlier_date"))
+    return (joined.where(F.col("flight_date") < F.col("latest_earlier_date"))
+            .select(group, order, "flight_date", "latest_earlier_date",
+                    F.datediff("latest_earlier_date", "flight_date").alias("days_late")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import ingest, metrics, trips
+from flightlens.operators import cleaning, ingest, metrics, trips
 from flightlens.plans.flight_trips import trips_sql
 from flightlens.session import new_work_dir
 from flightlens.sinks import landed
@@ -69,6 +69,17 @@ def carrier_ranking_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_carriers(flights)
 
 
+def late_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid landed records dated earlier than a record before them in the same file.
+
+    Sizes how much history a date watermark would drop for a feed read in
+    file order: ``days_late`` is how far each such record lags the latest
+    date already seen in its file.
+    """
+    flights, _ = ingest.ingest_lines(landed_lines(spark, data_dir))
+    return cleaning.late_records(flights)
+
+
 def trip_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best trips from the landed files, written as a trip table partitioned by depdate."""
     flights, _ = ingest.ingest_lines(landed_lines(spark, data_dir))
@@ -287,3 +298,16 @@ SELECT CAST(NULL AS BLOB) AS key, encode(value) AS value FROM ontime_lines
 """
 
 TRIP_TABLE_FROM_FILES_SQL = trips_sql(per_destination=False, best=True, source=f"({INGEST_FLIGHT_FILES_SQL})")
+
+LATE_FLIGHT_RECORDS_SQL = f"""
+WITH f AS ({INGEST_FLIGHT_FILES_SQL}),
+w AS (
+  SELECT file_name, line_no, flight_date,
+         max(flight_date) OVER (PARTITION BY file_name ORDER BY line_no
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
+  FROM f
+)
+SELECT file_name, line_no, flight_date, latest_earlier_date,
+       CAST(datediff('day', flight_date, latest_earlier_date) AS INTEGER) AS days_late
+FROM w WHERE flight_date < latest_earlier_date
+"""

@@ -172,3 +172,13 @@ def test_landing_lines_round_trip(spark, small_dir, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     assert back == rows
+
+
+def test_late_records_in_small_chunks_equal_one_window(spark, medium_dir):
+    from flightlens.operators import cleaning
+    flights, _ = ingest.ingest_lines(spark.read.parquet(f"{medium_dir}/ontime_lines.parquet"))
+    flights = flights.cache()
+    whole = sorted(tuple(r) for r in cleaning.late_records(flights, chunk=10 ** 9).collect())
+    chunked = sorted(tuple(r) for r in cleaning.late_records(flights, chunk=7).collect())
+    assert whole and chunked == whole
+    assert all(r[4] > 0 for r in whole)
