@@ -171,3 +171,23 @@ def label_airlines(ranking: DataFrame, airlines: DataFrame) -> DataFrame:
     labels = airlines.select("airline_id", "carrier", "airline_name", "first_year", "last_year")
     return ranking.join(labels, "airline_id", "left").select(
         *ranking.columns, "carrier", "airline_name", "first_year", "last_year")
+
+
+def carrier_code_reuse(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Carrier codes flown by more than one airline id, per (code, airline).
+
+    Gives the years the airline's flights carry the code and its number of
+    flights under it, with the airline's name and service years from the
+    airline table. Flights without an airline id are left out. One partial
+    aggregate reduces the flights to (code, airline) pairs; the rest works on
+    that small table.
+    """
+    pairs = (flights.where(F.col("airline_id").isNotNull())
+             .groupBy("carrier", "airline_id")
+             .agg(F.min("year").alias("first_flight_year"), F.max("year").alias("last_flight_year"),
+                  F.count(F.lit(1)).alias("flights")))
+    shared = pairs.select("*", F.count(F.lit(1)).over(Window.partitionBy("carrier")).alias("_airlines"))
+    labels = airlines.select("airline_id", "airline_name", "first_year", "last_year")
+    return (shared.where(F.col("_airlines") > 1).join(labels, "airline_id", "left")
+            .select("carrier", "airline_id", "airline_name", "first_year", "last_year",
+                    "first_flight_year", "last_flight_year", "flights"))

@@ -140,6 +140,23 @@ FROM ({BEST_AIRLINES_SQL}) r LEFT JOIN airlines a ON a.airline_id = r.airline_id
 """
 
 
+def carrier_code_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier codes that served more than one airline, with each airline's years under the code."""
+    return M.carrier_code_reuse(ontime(spark, data_dir), read_table(spark, data_dir, "airlines"))
+
+
+CARRIER_CODE_REUSE_SQL = """
+WITH pairs AS (
+  SELECT carrier, airline_id, min(year) AS first_flight_year, max(year) AS last_flight_year, count(*) AS flights
+  FROM ontime WHERE airline_id IS NOT NULL GROUP BY carrier, airline_id
+)
+SELECT p.carrier, p.airline_id, a.airline_name, a.first_year, a.last_year,
+       p.first_flight_year, p.last_flight_year, p.flights
+FROM pairs p LEFT JOIN airlines a ON a.airline_id = p.airline_id
+WHERE p.carrier IN (SELECT carrier FROM pairs GROUP BY carrier HAVING count(*) > 1)
+"""
+
+
 def airport_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean departure delay per origin and carrier, truncated toward zero."""
     return M.airport_carrier_delay(ontime(spark, data_dir))
