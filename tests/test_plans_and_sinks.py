@@ -23,7 +23,8 @@ def plan_text(df) -> str:
     flight_metrics.top_airports, flight_metrics.best_airlines, flight_metrics.merge_delay_totals,
     flight_trips.best_trips, flight_trips.trip_connections_per_destination, flight_trips.repeated_flight_rows,
     landing_jobs.carrier_ranking_from_files, landing_jobs.flight_file_load_report,
-    landing_jobs.message_load_report,
+    landing_jobs.message_load_report, landing_jobs.late_flight_records, flight_metrics.carrier_code_reuse,
+    flight_metrics.best_airline_names,
 ], ids=lambda f: f.__name__)
 def test_no_python_rows_and_no_cartesian_join(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
