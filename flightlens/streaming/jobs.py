@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.flight_exprs import truncate
 from flightlens.operators import metrics, trips
-from flightlens.operators.ingest import message_flights
-from flightlens.sinks import storage
+from flightlens.operators.ingest import classify_lines, message_flights, message_records
+from flightlens.sinks import landed, storage
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.trip_table import read_trip_table, write_trip_table
+from flightlens.sources.landing import landing_stream, number_lines, qualified_uri
 from flightlens.streaming.runner import run_stream
 
 
@@ -284,10 +285,6 @@ def ingest_landing_stream(spark: SparkSession, folder: str, root: str, checkpoin
     under its batch id (see :mod:`flightlens.sinks.landed`); a replayed
     batch overwrites its own partitions.
     """
-    from flightlens.operators.ingest import classify_lines
-    from flightlens.sinks import landed
-    from flightlens.sources.landing import landing_stream, number_lines, qualified_uri
-
     prefix = qualified_uri(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -312,9 +309,6 @@ def ingest_topic_stream(spark: SparkSession, messages: DataFrame, root: str, che
     (with partition, offset and record number) and its invalid records
     under its batch id; a replayed batch overwrites its own partitions.
     """
-    from flightlens.operators.ingest import classify_lines, message_records
-    from flightlens.sinks import landed
-
     keep = ("partition", "offset", "record_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
