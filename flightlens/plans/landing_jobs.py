@@ -74,10 +74,14 @@ def late_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sizes how much history a date watermark would drop for a feed read in
     file order: ``days_late`` is how far each such record lags the latest
-    date already seen in its file.
+    date already seen in its file. The lines are parsed once; their
+    positions and dates are written to the work folder, which the report's
+    two branches then read.
     """
     flights, _ = ingest.ingest_lines(landed_lines(spark, data_dir))
-    return cleaning.late_records(flights)
+    narrow = new_work_dir(spark, "late_records")
+    flights.select("file_name", "line_no", "flight_date").write.parquet(narrow)
+    return cleaning.late_records(spark.read.parquet(narrow))
 
 
 def trip_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
