@@ -140,3 +140,12 @@ def test_write_to_store_replaces_by_key(spark, scratch):
     write_to_store(df, factory, batch_size=2)
     write_to_store(df, factory, batch_size=2)
     assert sorted(os.listdir(folder)) == ["AAA.txt", "BBB.txt", "CCC.txt"]
+
+
+def test_spread_only_when_fewer_partitions_than_cores(spark):
+    from flightlens.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(many) is many
