@@ -182,3 +182,17 @@ def test_late_records_in_small_chunks_equal_one_window(spark, medium_dir):
     chunked = sorted(tuple(r) for r in cleaning.late_records(flights, chunk=7).collect())
     assert whole and chunked == whole
     assert all(r[4] > 0 for r in whole)
+
+
+def test_us_dates_add_exactly_the_us_dated_lines(spark, medium_dir):
+    lines = spark.read.parquet(f"{medium_dir}/ontime_lines.parquet")
+    base, quarantine = ingest.ingest_lines(lines)
+    us, _ = ingest.ingest_lines(lines, date_layouts=("yyyy-M-d", "M/d/yyyy"))
+    keys = lambda df: {(r["file_name"], r["line_no"]) for r in df.select("file_name", "line_no").collect()}
+    base_keys, us_keys = keys(base), keys(us)
+    assert base_keys <= us_keys
+    extra = us_keys - base_keys
+    dated = quarantine.where(F.col("reason") == "bad FlightDate").where(
+        F.split("value", ",").getItem(0).rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"))
+    assert extra and extra <= keys(dated)
+    assert keys(dated) - extra == keys(dated.join(us, ["file_name", "line_no"], "left_anti"))
