@@ -7,13 +7,25 @@ per document, which are easy to compare between runs.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import chat, decontamination, licenses, minhash
+from flightlens.llm import chat, decontamination, licenses, minhash, packing, sharding, toxicity, wavelet
 from flightlens.sources.tables import read_table
 
 
+#: File name of the tokenizer in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
+
+
+def tokenizer_definition() -> str:
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly the same text, of which one each is kept."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -51,3 +63,29 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents, each ended by id 1, packed into sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_definition(), end_id=1)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def equal_byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, equal texts together."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=16).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from labels of three quarters of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    scored = toxicity.score(documents, toxicity.fit(documents, labels))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, each ended by id 2, written as wavelet matrices and read back."""
+    return wavelet.written_tokens(read_table(spark, data_dir, "documents"), tokenizer_definition(), end_id=2)
