@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import chat, decontamination, licenses, minhash, packing, sharding, toxicity, wavelet
+from flightlens.llm import (
+    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, toxicity, wavelet)
 from flightlens.sources.tables import read_table
 
 
@@ -89,3 +90,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents, each ended by id 2, written as wavelet matrices and read back."""
     return wavelet.written_tokens(read_table(spark, data_dir, "documents"), tokenizer_definition(), end_id=2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left when passages that stand earlier in the corpus go."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that point nearly the same way, of which one each is kept."""
+    return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))
