@@ -79,26 +79,24 @@ def window_ranks(data: np.ndarray, size: int = PASSAGE) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + len(data)]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     fresh = np.append(True, key[order][1:] != key[order][:-1])
     # a group's rank is the place of its first suffix, so ranks stay right when another group is split
-    rank = np.empty(len(data) + size, np.int64)
-    rank[len(data):] = -1
-    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
+    places = np.arange(len(data))
+    rank = np.zeros(len(data) + size, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(fresh, places, 0)) + 1
     length = 8
     while length < size:
         step = min(length, size - length)
-        alone = fresh & np.append(fresh[1:], True)
-        at = np.flatnonzero(~alone)
+        at = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
         if not len(at):
             break
         open_ = order[at]
-        follow = rank[open_ + step]
-        inner = np.lexsort((follow, rank[open_]))
-        open_, follow = open_[inner], follow[inner]
-        order[at] = open_
-        fresh[at] |= np.append(True, (follow[1:] != follow[:-1]) | (rank[open_][1:] != rank[open_][:-1]))
-        rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
+        key = rank[open_] * (len(data) + 1) + rank[open_ + step]
+        inner = np.argsort(key)
+        order[at], key = open_[inner], key[inner]
+        fresh[at] |= np.append(True, key[1:] != key[:-1])
+        rank[order[at]] = np.maximum.accumulate(np.where(fresh, places, 0))[at] + 1
         length += step
     return rank[:len(data)]
 
@@ -115,9 +113,9 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         place = offsets[:-1][segment] + inner
         # equal windows have equal anchors; the first of each rank stands earliest
         rank = window_ranks(data)[place]
-        _, first = np.unique(rank, return_index=True)
-        again = np.ones(len(place), bool)
-        again[first] = False
+        first = np.zeros(len(data) + 1, np.int64)
+        first[rank[::-1]] = np.arange(len(place))[::-1]  # the last one written is the earliest
+        again = first[rank] != np.arange(len(place))
         views = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
         words = lambda at: np.ascontiguousarray(views[place[at]]).view(f"S{PASSAGE}").ravel()
         if anchor[0] == seen_anchor:
@@ -143,10 +141,17 @@ def _later(rows: DataFrame, *keys: str) -> DataFrame:
 def repeated_spans(documents: DataFrame, work: WorkTables) -> DataFrame:
     """``doc, spans``: the byte ranges (``start, end``, sorted) of documents that earlier text covers."""
     found = documents.mapInArrow(_segments, "anchor long, content long, doc long, start int, windows int")
-    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = work.keep("shared", found.join(common, "anchor"))
-    marked = work.keep("marked", _later(shared, "anchor", "content"))
-    spans = marked.where("later").select("doc", "start", (F.col("start") + F.col("windows") + PASSAGE - 1).alias("end"))
+    # dealt out once, for both the groups and their members
+    found = found.repartition("anchor")
+    groups = found.groupBy("anchor").agg(
+        F.count("*").alias("places"), F.min(F.struct("doc", "start", "windows")).alias("earliest"),
+        (F.min("content") == F.max("content")).alias("equal")).where("places > 1").drop("places")
+    shared = work.keep("shared", found.join(groups.hint("shuffle_hash"), "anchor").withColumn(
+        "later", F.struct("doc", "start", "windows") != F.col("earliest")).drop("earliest"))
+    marked = work.keep("marked", _later(shared.where("not equal").drop("later"), "anchor", "content"))
+    spans = shared.where("equal").select("doc", "start", "windows", "later").union(
+        marked.select("doc", "start", "windows", "later")).where("later").select(
+            "doc", "start", (F.col("start") + F.col("windows") + PASSAGE - 1).alias("end"))
 
     different = marked.where("not later")
     sizes = different.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
