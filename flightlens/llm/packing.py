@@ -29,19 +29,21 @@ STEP = 64
 
 def knapsack(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of ``lengths`` within ``capacity``: its value and counts."""
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = lengths <= room
-        gains = np.where(fits, best[np.where(fits, room - lengths, 0)] + values, -1.0)
-        k = int(gains.argmax())
-        best[room], last[room] = (gains[k], k) if gains[k] > best[room - 1] else (best[room - 1], -1)
+    # 1, 2, 4, ... copies of a length, each taken or not, give every number of them
+    steps = [(k, 1 << p) for k, length in enumerate(lengths) if values[k] > 0
+             for p in range(int(capacity // length).bit_length())]
+    best = np.zeros((len(steps) + 1, capacity + 1))
+    for row, (k, copies) in enumerate(steps):
+        size = int(lengths[k]) * copies
+        best[row + 1] = best[row]
+        np.maximum(best[row, size:], best[row, :-size] + values[k] * copies, out=best[row + 1, size:])
     counts, room = np.zeros(len(lengths)), capacity
-    while room > 0:
-        k = last[room]
-        if k >= 0:
-            counts[k] += 1
-        room -= lengths[k] if k >= 0 else 1
-    return best[capacity], counts
+    for row in reversed(range(len(steps))):
+        if best[row + 1, room] > best[row, room]:
+            k, copies = steps[row]
+            counts[k] += copies
+            room -= int(lengths[k]) * copies
+    return best[-1, capacity], counts
 
 
 def fill_patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Vectorized scans of the UTF-8 bytes in Arrow text columns.
 
-Texts are processed in slices of a few megabytes, so the arrays built from
+Texts are processed in slices of about a megabyte, so the arrays built from
 them stay small however many rows an Arrow batch has. A text is never cut: a
 longer one makes a slice of its own.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _powers = np.ones(1, np.uint64)

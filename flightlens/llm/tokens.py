@@ -64,32 +64,50 @@ class Encoder:
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         if len(self.keys) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        new = np.flatnonzero(~known)
         if not len(new):
             return
         whole = data.tobytes()
         words = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[new], ends[new])]
-        encoded = self._encoded(words)
-        count = np.array([len(x) for x in encoded], np.int64)
+        ids, count = self._encoded(words)
         first = len(self.ids) + np.cumsum(count) - count
-        at = np.searchsorted(self.keys, keys[new])
+        at = at[new]
         self.keys, self.first, self.count = (np.insert(old, at, more) for old, more in (
             (self.keys, keys[new]), (self.first, first), (self.count, count)))
-        self.ids = np.concatenate([self.ids, *encoded]).astype(np.uint32)
-
-    def _encoded(self, words: list[str]) -> list[np.ndarray]:
-        """Many words at once, parted by a zero, which never merges with its neighbours."""
-        found = [None] * len(words)
-        plain = [k for k, word in enumerate(words) if "0" not in word]
-        groups = [plain[k:k + _TOGETHER] for k in range(0, len(plain), _TOGETHER)]
-        groups += [[k] for k, word in enumerate(words) if "0" in word]
-        lines = [" 0 ".join(words[k] for k in group) for group in groups]
-        for group, line in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row and how many each has.
+
+        Many words are encoded at once, parted by a zero, which never merges
+        with its neighbours. Words that have a zero themselves go alone.
+        """
+        lines, sizes, plain = [], [], 0
+        for k, word in enumerate([*words, "0"]):
+            if "0" in word or k - plain == _TOGETHER:
+                if k > plain:
+                    lines.append(" 0 ".join(words[plain:k]))
+                    sizes.append(k - plain)
+                plain = k
+            if "0" in word and k < len(words):
+                lines.append(word)
+                sizes.append(1)
+                plain = k + 1
+        found, counts = [], []
+        for line, size in zip(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False), sizes):
             ids = np.array(line.ids, np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == self.zero)) if len(group) > 1 else [ids]
-            for k, part in zip(group, parts):
-                found[k] = part[1:] if len(group) > 1 and k != group[0] else part
-        return found
+            if size > 1:
+                parting = np.flatnonzero(ids == self.zero)
+                counts.append(np.diff(np.concatenate([[-1], parting, [len(ids)]])) - 1)
+                ids = ids[ids != self.zero]
+            else:
+                counts.append([len(ids)])
+            found.append(ids)
+        return np.concatenate(found), np.concatenate(counts).astype(np.int64)
 
 
 @lru_cache(maxsize=2)

@@ -105,13 +105,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in their order."""
-        found = np.zeros(self.size, np.uint32)
+        found = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             plane = np.unpackbits(self.planes[level], count=self.size).view(bool)
             above = np.empty_like(found)
             above[~plane], above[plane] = found[:self.zeros[level]], found[self.zeros[level]:]
             found = above
-            found[plane] |= np.uint32(1 << (len(self.planes) - 1 - level))
+            found |= plane.astype(found.dtype) << found.dtype.type(len(self.planes) - 1 - level)
         return found
 
 
