@@ -1,9 +1,12 @@
-"""Run one job over a data folder and print its result.
+"""Run one job over a data folder and print its result, or a running job on a live topic.
 
     python -m flightlens top_airports /data/ontime-tables
     python -m flightlens best_trips /data/ontime-tables --rows 50
+    python -m flightlens live airport_traffic --servers broker:9092 --topic flights \\
+        --target s3a://bucket/traffic --checkpoint s3a://bucket/traffic-checkpoint
 
-Jobs are the functions of ``(spark, data_dir)`` in :mod:`flightlens.plans`.
+Jobs are the functions of ``(spark, data_dir)`` in :mod:`flightlens.plans`; the
+running ones are listed in :mod:`flightlens.streaming.live`.
 The session comes from ``spark-submit`` settings, with the package's
 recommended settings filled in where unset.
 """
@@ -12,8 +15,10 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import sys
 
 from flightlens.session import build_session
+from flightlens.streaming import live
 
 PLAN_MODULES = ("flight_metrics", "flight_trips", "landing_jobs", "serving_jobs", "stream_jobs")
 
@@ -28,6 +33,10 @@ def find_job(name: str):
 
 
 def main(argv=None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        live.main(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="flightlens", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -24,8 +24,9 @@ DATE_LAYOUTS = {
 # Segments of a line: a quoted run (possibly unterminated) or a run without quotes.
 _SEGMENT = r'"[^"]*"?|[^"]+'
 
-# Stands in for a comma inside quotes while the line is split.
-_MASK = "\u0001"
+# While a line is split, a comma inside quotes is written as the mark and "b",
+# and the mark itself as the mark and "a".
+_MARK, _MARK_ITSELF, _COMMA = "\u0001", "\u0001a", "\u0001b"
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 DOUBLE_MAX = 1.7976931348623157e308
@@ -48,12 +49,13 @@ def split_csv(line: Column) -> Column:
     paired left to right, have their commas masked before the split.
     """
     plain = F.split(line, ",", -1)
-    segments = F.regexp_extract_all(line, F.lit(_SEGMENT), 0)
+    segments = F.regexp_extract_all(F.replace(line, F.lit(_MARK), F.lit(_MARK_ITSELF)), F.lit(_SEGMENT), 0)
     masked = F.array_join(
-        F.transform(segments, lambda s: F.when(s.startswith('"'), F.replace(s, F.lit(","), F.lit(_MASK)))
+        F.transform(segments, lambda s: F.when(s.startswith('"'), F.replace(s, F.lit(","), F.lit(_COMMA)))
                     .otherwise(s)),
         "")
-    quoted = F.transform(F.split(masked, ",", -1), lambda f: F.replace(f, F.lit(_MASK), F.lit(",")))
+    quoted = F.transform(F.split(masked, ",", -1), lambda f: F.replace(
+        F.replace(f, F.lit(_COMMA), F.lit(",")), F.lit(_MARK_ITSELF), F.lit(_MARK)))
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
@@ -77,12 +79,6 @@ def decimal_value(field: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) <= F.lit(DOUBLE_MAX)), value)
 
 
-def whole_value(field: Column) -> Column:
-    """The field as an INT when it is a decimal number with no fraction ('35.00' is 35)."""
-    value = decimal_value(field)
-    return F.when((value == F.floor(value)) & value.between(INT_MIN, INT_MAX), value.cast("int"))
-
-
 def date_value(field: Column, layouts=("yyyy-M-d",)) -> Column:
     """The field as a DATE when it is a real date in one of ``layouts``."""
     parsed = None

@@ -1,59 +1,26 @@
-"""Approximate heaviest keys with a bounded count error.
-
-Each task keeps a Misra-Gries summary of at most ``capacity`` counters over
-its rows; Spark then sums the summaries per key (a partial aggregate, so a
-hot key is combined inside each task). A summary undercounts a key by at
-most ``n / (capacity + 1)`` for a task of ``n`` rows, and the summed
-summaries by at most ``N / (capacity + 1)`` over all ``N`` rows. Memory per
-task stays bounded by ``capacity`` however many distinct keys the data has.
-"""
+"""Approximate heaviest keys with a bounded count error."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flightlens.operators.metrics import airport_visits, top_k
 
 
-def _summaries(column: str, capacity: int):
-    """The per-task summary function; nested so Python workers receive it by value."""
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Misra-Gries step: keep at most `capacity` counters by subtracting the next count.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch[column].value_counts(dropna=False)
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame({column: counts.index.astype(object), "count": counts.values.astype("int64")})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """Estimated counts (lower bounds, error at most ``N / (capacity + 1)``) of the heaviest values."""
-    schema = T.StructType([T.StructField(column, df.schema[column].dataType, True),
-                           T.StructField("count", T.LongType(), False)])
-    summaries = df.select(column).mapInPandas(_summaries(column, capacity), schema)
-    return summaries.groupBy(column).agg(F.sum("count").cast("long").alias("count"))
-
-
-def approx_top_airports(flights: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The k busiest airports by estimated departures plus arrivals.
-
-    Estimates are within ``2 * rows / (capacity + 1)`` of the exact counts;
-    the default capacity keeps that under 0.05% of all visits.
+def heavy_hitters(df: DataFrame, column: str, k: int = 10, tracked: int = 4096) -> DataFrame:
+    """The ``k`` most frequent values of ``column`` with estimated counts, as ``column, count``.
+
+    Each task keeps a frequent-items sketch of at most ``tracked`` values, so
+    its memory is bounded and a hot key is combined before the shuffle. With
+    fewer distinct values the counts are exact.
     """
-    estimates = heavy_hitters(airport_visits(flights), "airport", capacity)
+    found = df.agg(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
+    return found.select(F.inline("top")).toDF(column, "count")
+
+
+def approx_top_airports(flights: DataFrame, k: int = 10, tracked: int = 4096) -> DataFrame:
+    """The k busiest airports by estimated departures plus arrivals."""
+    estimates = heavy_hitters(airport_visits(flights), "airport", k, tracked)
     return top_k(estimates.withColumnRenamed("count", "flights"),
                  [F.col("flights").desc(), F.col("airport").asc()], k)

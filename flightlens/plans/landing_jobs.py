@@ -112,9 +112,9 @@ def ingest_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets committed in a checkpoint.
     """
     work = new_work_dir(spark, "topic_landing")
-    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True)
-    ingest_topic_stream(spark, stream.repartition(spark.sparkContext.defaultParallelism),
-                        f"{work}/landed", f"{work}/checkpoint")
+    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True,
+                                max_files_per_trigger=64)
+    ingest_topic_stream(spark, stream, f"{work}/landed", f"{work}/checkpoint")
     return landed.read_flights(spark, f"{work}/landed", RECORD_KEYS)
 
 

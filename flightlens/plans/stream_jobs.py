@@ -17,22 +17,19 @@ from flightlens.operators.ingest import message_flights
 from flightlens.plans.flight_trips import trips_sql
 from flightlens.plans.landing_jobs import INGEST_FLIGHT_MESSAGES_SQL
 from flightlens.session import new_work_dir
-from flightlens.sinks import storage
-from flightlens.sinks.trip_table import merge_into_trip_table, read_trip_table, write_trip_table
+from flightlens.sinks.trip_table import merge_into_trip_table, read_trip_table
 from flightlens.sources.tables import read_table
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming import jobs
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic dump of ``data_dir`` as a message stream.
+def topic_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 64) -> DataFrame:
+    """The topic dump of ``data_dir`` as a message stream of at most ``files_per_batch`` files a batch.
 
-    The dump is one file and arrives as one partition per micro-batch (as a
-    topic with one partition would), so messages are dealt round-robin over
-    the cores before they are parsed.
+    Messages are parsed in the splits in which they are read.
     """
-    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True,
+                              max_files_per_trigger=files_per_batch)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,8 +111,8 @@ def stream_airline_delay_partials(spark: SparkSession, data_dir: str) -> DataFra
 def busiest_airports_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one saves per-batch airport counts from the topic; stage two sums them and ranks."""
     target, checkpoint = _work(spark, "airport_count_partials")
-    jobs.airport_count_partials(spark, topic_stream(spark, data_dir), target, checkpoint)
-    totals = metrics.merge_counts(spark.read.parquet(target), ["airport"], "flights")
+    saved = jobs.airport_count_partials(spark, topic_stream(spark, data_dir), target, checkpoint)
+    totals = metrics.merge_counts(saved, ["airport"], "flights")
     ranking = metrics.top_k(totals, [F.col("flights").desc(), F.col("airport").asc()])
     return ranking
 
@@ -123,18 +120,18 @@ def busiest_airports_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines counted by status within each arrival batch, saved by batch id."""
     target, checkpoint = _work(spark, "status_counts")
-    jobs.per_batch_job(spark, table_stream(spark, data_dir, "orders"),
-                       lambda batch: warmups.status_counts(warmups.order_lines(batch)),
-                       target, checkpoint, "status_counts")
-    return spark.read.parquet(target).select("batch_id", "status", "n")
+    saved = jobs.per_batch_job(spark, table_stream(spark, data_dir, "orders"),
+                               lambda batch: warmups.status_counts(warmups.order_lines(batch)),
+                               target, checkpoint, "status_counts")
+    return saved.select("batch_id", "status", "n")
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words counted within each arrival batch of the documents stream, saved by batch id."""
     target, checkpoint = _work(spark, "word_counts")
-    jobs.per_batch_job(spark, table_stream(spark, data_dir, "documents").select("text"),
-                       warmups.word_counts, target, checkpoint, "word_counts")
-    return spark.read.parquet(target).select("batch_id", "word", "n")
+    saved = jobs.per_batch_job(spark, table_stream(spark, data_dir, "documents").select("text"),
+                               warmups.word_counts, target, checkpoint, "word_counts")
+    return saved.select("batch_id", "word", "n")
 
 
 def batch_local_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +140,9 @@ def batch_local_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = f"{target}-staging"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = trips.best_trips(message_flights(batch))
-        if not storage.exists(spark, target):
-            write_trip_table(fresh, target)
-        else:
-            merge_into_trip_table(spark, fresh, target, staging)
+        merge_into_trip_table(spark, trips.best_trips(message_flights(batch)), target, staging)
 
-    writer = topic_stream(spark, data_dir).writeStream.foreachBatch(jobs._each_batch(merge))
+    writer = topic_stream(spark, data_dir).writeStream.foreachBatch(merge)
     jobs.run_stream(spark, writer, checkpoint, "batch_local_trips")
     return read_trip_table(spark, target)
 

@@ -6,6 +6,8 @@ stores); the checks run on the driver and touch only folder metadata.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +57,18 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create ``folder`` with one small text file in it, in one step; fails if the folder exists."""
+    fs, target = _fs_path(spark, folder)
+    draft = f"{target.getParent().toString()}-draft/{uuid.uuid4().hex}"
+    if fs.exists(target):
+        raise FileExistsError(folder)
+    write_small_text(spark, f"{draft}/{name}", text)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs_path(spark, draft)[1], target):
+        raise FileExistsError(folder)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder this process wrote itself (callers pass only such folders)."""
     fs, hpath = _fs_path(spark, folder)

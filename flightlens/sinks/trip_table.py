@@ -1,42 +1,68 @@
-"""The served best-trip table: Parquet partitioned by ``depdate``.
+"""The served best-trip table: Parquet by ``depdate``, published in one step.
+
+Each write puts its dates into a new folder of their own,
+``<root>/write=<id>/depdate=<date>/``, and then publishes a small list that
+names the current write of every date. Readers open the newest list, so they
+see all of a merge or nothing of it, dates that a merge does not touch are not
+rewritten, and no job overwrites files that are being read. Folders of replaced
+dates stay for readers of older lists, until the table's operator removes them.
 
 ``depdate`` stays text ('2008-02-28') when read back, because reads pass the
 table schema instead of letting partition discovery guess a date type.
-
-Merging new trips rewrites only the depdate partitions the new trips touch:
-the merged rows of those dates are first staged (unpartitioned) in a folder
-of their own, then swapped into the table with a dynamic partition
-overwrite, so the job never overwrites files it is still reading.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.schema import TRIP_NAMES, TRIP_SCHEMA
 from flightlens.sinks import storage
 
+_STORED = T.StructType([*TRIP_SCHEMA.fields, T.StructField("write", T.StringType())])
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
+    """The newest list's number and, for each write, the dates it is current for."""
+    lists = [int(x) for x in storage.subfolders(spark, f"{path}/_lists")]
+    if not lists:
+        return -1, {}
+    return max(lists), json.loads(storage.read_small_text(spark, f"{path}/_lists/{max(lists)}/dates.json"))
 
-def write_trip_table(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write trips partitioned by depdate; each date is one file written by one task.
 
-    The shuffle has the session's number of shuffle partitions, so the dates
-    spread over that many writer tasks. With ``mode="overwrite"`` under
-    dynamic partition overwrite only the dates present in ``trips`` are
-    replaced.
+def write_trip_table(trips: DataFrame, path: str, dates: list[str] | None = None) -> None:
+    """Replace the given ``dates`` of the table, or all of it, by ``trips``.
+
+    Each date is one file written by one task; the dates spread over the
+    session's number of shuffle partitions. Dates without new trips end up
+    empty. Two writers at a time are not allowed: the later one fails.
     """
-    writers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, path, name = trips.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    number, current = _current(spark, path)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (trips.select(*TRIP_NAMES).repartition(writers, "depdate")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("depdate").parquet(path))
+     .write.partitionBy("depdate").parquet(f"{path}/write={name}"))
+    if dates is None:
+        current, dates = {}, [x.partition("=")[2] for x in storage.subfolders(spark, f"{path}/write={name}")]
+    replaced = set(dates)
+    current = {write: kept for write, old in current.items() if (kept := [x for x in old if x not in replaced])}
+    current[name] = sorted(replaced)
+    storage.publish_text(spark, f"{path}/_lists/{number + 1}", "dates.json", json.dumps(current))
 
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
-    """The trip table with ``depdate`` as text."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(path).select(*TRIP_NAMES)
+    """The table as last published, with ``depdate`` as text; empty before the first write."""
+    current = _current(spark, path.rstrip("/"))[1]
+    if not current:
+        return spark.createDataFrame([], TRIP_SCHEMA).select(*TRIP_NAMES)
+    published = F.lit(False)
+    for write, dates in current.items():
+        published |= (F.col("write") == write) & F.col("depdate").isin(dates)
+    return spark.read.schema(_STORED).parquet(path).where(published).select(*TRIP_NAMES)
 
 
 def normalized_board(board: DataFrame) -> DataFrame:
@@ -65,11 +91,14 @@ def merge_best(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_into_trip_table(spark: SparkSession, new: DataFrame, path: str, staging_root: str) -> None:
-    """Merge ``new`` trips into the table at ``path``, rewriting only the dates they touch."""
-    current = read_trip_table(spark, path)
-    dates = new.select("depdate").distinct()
-    affected = current.join(dates, "depdate", "left_semi")
+    """Merge ``new`` trips into the table at ``path``, rewriting only the dates they touch.
+
+    The new trips are computed once, into a staging folder, and read from there.
+    """
     staged_path = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    merge_best(affected, new).write.parquet(staged_path)
-    write_trip_table(spark.read.schema(TRIP_SCHEMA).parquet(staged_path), path)
+    new.select(*TRIP_NAMES).write.parquet(staged_path)
+    staged = spark.read.schema(new.select(*TRIP_NAMES).schema).parquet(staged_path)
+    dates = [r["depdate"] for r in staged.select("depdate").distinct().collect()]  # days, so few
+    affected = read_trip_table(spark, path).where(F.col("depdate").isin(dates))
+    write_trip_table(merge_best(affected, staged), path, dates)
     storage.remove_own_folder(spark, staged_path)

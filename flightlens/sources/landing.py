@@ -29,31 +29,41 @@ def relative_name(path_col, prefix: str):
     return F.url_decode(stripped)
 
 
-# Largest block table sent whole to every task: one row per file block, so
-# about input bytes / split size rows (about 800k rows for 100 TB in 128 MB blocks).
-BROADCAST_BLOCKS = 2_000_000
+# A file stream forgets, and skips, files older than this against the newest one
+# it has seen. Files may be copied with their old times, so no file is that old.
+EVERY_AGE = "36500d"
 
+# Largest block table sent whole to every task, in bytes of paths and counts.
+BROADCAST_BYTES = 64 << 20
 
-def number_lines(raw: DataFrame, prefix: str, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
+
+def _tagged(raw: DataFrame) -> DataFrame:
+    return raw.select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
+                      F.monotonically_increasing_id().alias("_id"), "value")
+
+
+def count_blocks(raw: DataFrame) -> DataFrame:
+    """The cached table of file blocks with the lines before each; the caller may unpersist it after use."""
+    blocks = _tagged(raw).groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return offsets.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def number_lines(raw: DataFrame, prefix: str, blocks: DataFrame | None = None,
+                 broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Number the lines of a text scan within each file: ``file_name, line_no, value``.
 
     ``raw`` must come straight from a file scan (batch, or one micro-batch of
     a file stream), so each row still knows its file and block. The block
-    table is counted first; up to ``broadcast_blocks`` rows it is broadcast,
-    so the lines are numbered where they are read without a shuffle of the
-    text; beyond that the lines are joined to it by a shuffle.
+    table (``count_blocks``, unless given) comes first; up to ``broadcast_bytes``
+    it is broadcast, so the lines are numbered where they are read without a
+    shuffle of the text; beyond that the lines are joined to it by a shuffle.
     """
-    tagged = raw.select(F.input_file_name().alias("_path"), F.input_file_block_start().alias("_block"),
-                        F.monotonically_increasing_id().alias("_id"), "value")
-    blocks = tagged.groupBy("_path", "_block").agg(F.min("_id").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
-    if offsets.count() <= broadcast_blocks:
+    offsets = count_blocks(raw) if blocks is None else blocks
+    if (offsets.agg(F.sum(F.octet_length("_path") + 32)).first()[0] or 0) <= broadcast_bytes:
         offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, ["_path", "_block"])
+    numbered = _tagged(raw).join(offsets, ["_path", "_block"])
     return numbered.select(
         relative_name(F.col("_path"), prefix).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
@@ -79,7 +89,7 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.csv",
     ``foreachBatch``.
     """
     reader = (spark.readStream.option("lineSep", "\n").option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", EVERY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder)

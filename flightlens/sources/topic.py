@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.schema import MESSAGE_SCHEMA
+from flightlens.sources.landing import EVERY_AGE
 
 # Largest fetch per partition the jobs allow: 15 MiB.
 FETCH_LIMIT_BYTES = 15728640
@@ -39,7 +40,8 @@ def read_topic_archive(spark: SparkSession, path: str, pattern: str = "*.parquet
     """Messages from Parquet files in the Kafka shape under ``path``."""
     if not streaming:
         return spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern).parquet(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern)
+              .option("maxFileAge", EVERY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -20,6 +20,8 @@ failure finds its output already complete and changes nothing.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,10 @@ from flightlens.operators import metrics, trips
 from flightlens.operators.ingest import classify_lines, message_flights, message_records
 from flightlens.sinks import landed, storage
 from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.sinks.console import write_to_store
 from flightlens.sinks.trip_table import read_trip_table, write_trip_table
-from flightlens.sources.landing import landing_stream, number_lines, qualified_uri
-from flightlens.streaming.runner import run_stream
+from flightlens.sources.landing import count_blocks, landing_stream, number_lines, qualified_uri
+from flightlens.streaming.runner import checkpoint_id, run_stream
 
 
 def _each_batch(handler):
@@ -51,6 +54,7 @@ def keyed_table_job(spark: SparkSession, running: DataFrame, table: KeyedTable,
                     trigger: str | None = "available-now", timeout: float | None = None,
                     stop_when_drained: bool = False):
     """Upsert each batch's changed rows of a running aggregate into ``table``."""
+    table.claim(checkpoint_id(spark, checkpoint))
     writer = running.writeStream.outputMode("update").foreachBatch(
         _each_batch(lambda batch, batch_id: table.upsert(batch, batch_id)))
     return run_stream(spark, writer, checkpoint, job, trigger, timeout, stop_when_drained)
@@ -94,12 +98,23 @@ def mean_delay_table(spark: SparkSession, messages: DataFrame, target: str, chec
     return table
 
 
+def mean_delay_to_store(spark: SparkSession, messages: DataFrame, client_factory, checkpoint: str, keys,
+                        measure: str, names, trigger: str | None = "available-now",
+                        timeout: float | None = None, job: str = "mean_delay_to_store"):
+    """Keep running truncated means in a key-value store, which replaces an item by its key."""
+    writer = running_mean_delay(messages, keys, measure, names).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_to_store(batch, client_factory))
+    return run_stream(spark, writer, checkpoint, job, trigger, timeout)
+
+
 # --- running rankings ------------------------------------------------------------
 
 def ranking_job(spark: SparkSession, running: DataFrame, rank, table: KeyedTable, checkpoint: str, job: str,
                 trigger: str | None = "available-now", timeout: float | None = None, show: int = 10):
     """Keep the whole running state (complete mode), print ``rank(state)`` after
     every batch and save the state as a new version of ``table``."""
+    table.claim(checkpoint_id(spark, checkpoint))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.upsert(batch, batch_id):
             rank(batch).show(show, truncate=False)
@@ -147,31 +162,33 @@ def write_batch_partition(rows: DataFrame, target: str, batch_id: int) -> None:
 
 
 def per_batch_job(spark: SparkSession, stream: DataFrame, operator, target: str, checkpoint: str, job: str,
-                  trigger: str | None = "available-now", timeout: float | None = None):
+                  trigger: str | None = "available-now", timeout: float | None = None) -> DataFrame:
     """Apply a batch ``operator`` to each micro-batch alone and save it by batch id.
 
     No state carries over between batches: in effect a tumbling window on
-    arrival time.
+    arrival time. Returns the saved rows of all batches with their
+    ``batch_id``; there may be none.
     """
     writer = stream.writeStream.foreachBatch(
-        _each_batch(lambda batch, batch_id: write_batch_partition(operator(batch), target, batch_id)))
-    return run_stream(spark, writer, checkpoint, job, trigger, timeout)
+        lambda batch, batch_id: write_batch_partition(operator(batch), target, batch_id))
+    run_stream(spark, writer, checkpoint, job, trigger, timeout)
+    schema = operator(spark.createDataFrame([], stream.schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
+    saved = storage.exists(spark, target)
+    return spark.read.schema(schema).parquet(target) if saved else spark.createDataFrame([], schema)
 
 
 def airline_delay_partials(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
                            trigger: str | None = "available-now", timeout: float | None = None):
     """Per batch: sum and count of arrival delay per airline, saved under the batch id."""
-    per_batch_job(spark, messages, lambda batch: metrics.delay_totals(message_flights(batch)),
-                  target, checkpoint, "airline_delay_partials", trigger, timeout)
-    return spark.read.parquet(target)
+    return per_batch_job(spark, messages, lambda batch: metrics.delay_totals(message_flights(batch)),
+                         target, checkpoint, "airline_delay_partials", trigger, timeout)
 
 
 def airport_count_partials(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
                            trigger: str | None = "available-now", timeout: float | None = None):
     """Per batch: departures plus arrivals per airport, saved under the batch id."""
-    per_batch_job(spark, messages, lambda batch: metrics.airport_traffic(message_flights(batch)),
-                  target, checkpoint, "airport_count_partials", trigger, timeout)
-    return spark.read.parquet(target)
+    return per_batch_job(spark, messages, lambda batch: metrics.airport_traffic(message_flights(batch)),
+                         target, checkpoint, "airport_count_partials", trigger, timeout)
 
 
 # --- trips ----------------------------------------------------------------------------
@@ -180,13 +197,11 @@ _LEG_KEYS = ["kind", "flight_date", "origin", "dest"]
 _LEG_ORDER = ["delay", "carrier", "flight_num", "dep_time", "dep_delay", "arr_delay"]
 
 
-def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON, watermark: str | None = None) -> DataFrame:
+def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON) -> DataFrame:
     """The least delayed morning and afternoon legs per (date, origin, destination) so far.
 
-    Without ``watermark`` every leg stays in state, since files and messages
-    may arrive long after later dates. For a feed in date order,
-    ``watermark`` (for example ``"3 days"``) lets Spark drop the state of
-    dates that far behind the newest one, and ignore flights that late.
+    Every leg stays in state, since files and messages may arrive long after
+    later dates.
     """
     flights = message_flights(messages).where(
         F.col("dep_time").isNotNull() & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
@@ -194,12 +209,7 @@ def running_best_legs(messages: DataFrame, cutoff: int = trips.NOON, watermark:
     legs = flights.select(kind.alias("kind"), "flight_date", "origin", "dest", "carrier", "flight_num",
                           "dep_time", "dep_delay", "arr_delay",
                           (F.col("dep_delay") + F.col("arr_delay")).alias("delay")).where(F.col("kind").isNotNull())
-    keys = list(_LEG_KEYS)
-    if watermark:
-        legs = legs.withColumn("event_time", F.col("flight_date").cast("timestamp")).withWatermark(
-            "event_time", watermark)
-        keys.append("event_time")
-    best = legs.groupBy(*keys).agg(F.min(F.struct(*_LEG_ORDER)).alias("b"))
+    best = legs.groupBy(*_LEG_KEYS).agg(F.min(F.struct(*_LEG_ORDER)).alias("b"))
     return best.select(*_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
 
 
@@ -224,49 +234,49 @@ def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips
     """Fold changed legs into the legs table and recompute the trips of every affected date.
 
     The legs table is the job's own store, partitioned by month; the trip
-    table is partitioned by depdate, and only the touched months and dates
-    are rewritten. The merged legs are staged before they replace their
+    table is partitioned by depdate, and only the touched months and dates are
+    read and rewritten. Both are few, so they are named in the filters and
+    prune the scans. The merged legs are staged before they replace their
     months, so no job overwrites files it reads. Recomputing a date from the
     legs table is deterministic, so a replayed batch writes the same rows
-    again, and a route whose final airport changed leaves no stale row.
+    again, and a route whose final airport changed leaves no stale row. A batch
+    without usable legs changes nothing.
     """
-    legs_schema = changed.schema
-    months = changed.select(_month(F.col("flight_date")).alias("month")).distinct()
+    depdate = F.when(F.col("kind") == "first", F.col("flight_date")).otherwise(
+        F.date_sub("flight_date", trips.GAP_DAYS))
+    touched = changed.select(_month(F.col("flight_date")).alias("month"), depdate.alias("depdate")).distinct().collect()
+    if not touched:
+        return
+    months = sorted({r["month"] for r in touched})
+    depdates = sorted({r["depdate"] for r in touched})
+
+    stored_schema = changed.limit(0).withColumn("month", F.lit("")).schema
+    merged = changed
     if storage.exists(spark, legs_path):
-        stored = spark.read.parquet(legs_path).join(months, "month", "left_semi").drop("month")
+        stored = spark.read.schema(stored_schema).parquet(legs_path).where(F.col("month").isin(months))
         both = stored.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")).unionByName(
             changed.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")))
         merged = both.groupBy(*_LEG_KEYS).agg(F.min("b").alias("b")).select(
             *_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
-    else:
-        merged = changed
     staged = f"{staging.rstrip('/')}/legs-{batch_id}"
     merged.write.mode("overwrite").parquet(staged)
-    _write_by_month(spark.read.schema(legs_schema).parquet(staged), legs_path)
+    _write_by_month(spark.read.schema(changed.schema).parquet(staged), legs_path)
     storage.remove_own_folder(spark, staged)
 
-    depdates = changed.select(F.when(F.col("kind") == "first", F.col("flight_date"))
-                              .otherwise(F.date_sub("flight_date", trips.GAP_DAYS)).alias("depdate")).distinct()
-    window = depdates.select(F.col("depdate").alias("flight_date")).unionByName(
-        depdates.select(F.date_add("depdate", trips.GAP_DAYS).alias("flight_date"))).distinct()
-    window_months = window.select(_month(F.col("flight_date")).alias("month")).distinct()
-    legs = (spark.read.parquet(legs_path).join(window_months, "month", "left_semi")
-            .join(window, "flight_date", "left_semi"))
-    fresh = trips.best_trips(_legs_as_flights(legs))
-    keep = fresh.join(depdates.select(F.col("depdate").cast("string").alias("depdate")), "depdate", "left_semi")
-    write_trip_table(keep, trips_path)
+    days = sorted({d + timedelta(days=k) for d in depdates for k in (0, trips.GAP_DAYS)})
+    legs = spark.read.schema(stored_schema).parquet(legs_path).where(
+        F.col("month").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("flight_date").isin(days))
+    texts = [d.isoformat() for d in depdates]
+    fresh = trips.best_trips(_legs_as_flights(legs)).where(F.col("depdate").isin(texts))
+    write_trip_table(fresh, trips_path, texts)
 
 
 def best_trip_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                    trigger: str | None = "available-now", timeout: float | None = None,
-                    watermark: str | None = None) -> DataFrame:
-    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches.
-
-    ``watermark`` bounds the leg state for feeds in date order; see
-    :func:`running_best_legs`.
-    """
+                    trigger: str | None = "available-now",
+                    timeout: float | None = None) -> DataFrame:
+    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches."""
     legs_path, trips_path, staging = f"{target}/legs", f"{target}/trips", f"{target}/staging"
-    writer = running_best_legs(messages, watermark=watermark).writeStream.outputMode("update").foreachBatch(_each_batch(
+    writer = running_best_legs(messages).writeStream.outputMode("update").foreachBatch(_each_batch(
         lambda batch, batch_id: refresh_trips(spark, batch, legs_path, trips_path, staging, batch_id)))
     run_stream(spark, writer, checkpoint, "best_trip_table", trigger, timeout)
     return read_trip_table(spark, trips_path)
@@ -276,7 +286,7 @@ def best_trip_table(spark: SparkSession, messages: DataFrame, target: str, check
 
 def ingest_landing_stream(spark: SparkSession, folder: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, trigger: str | None = "available-now",
-                          timeout: float | None = None, date_layouts=("yyyy-M-d",)):
+                          timeout: float | None = None, date_layouts=("yyyy-M-d",), pattern: str = "*.csv"):
     """Ingest CSV files as they land in ``folder``, each file exactly once.
 
     The file source records the files it took in the checkpoint, so a
@@ -288,11 +298,14 @@ def ingest_landing_stream(spark: SparkSession, folder: str, root: str, checkpoin
     prefix = qualified_uri(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, prefix)
-        classified = classify_lines(lines, date_layouts=date_layouts)
-        landed.append_landed_batch(landed.landed_rows(classified, ("file_name", "line_no")), root, batch_id)
+        blocks = count_blocks(batch)
+        try:
+            classified = classify_lines(number_lines(batch, prefix, blocks), date_layouts=date_layouts)
+            landed.append_landed_batch(landed.landed_rows(classified, ("file_name", "line_no")), root, batch_id)
+        finally:
+            blocks.unpersist()
 
-    stream = landing_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    stream = landing_stream(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
     return run_stream(spark, stream.writeStream.foreachBatch(handle), checkpoint, "ingest_landing_stream",
                       trigger, timeout)
 

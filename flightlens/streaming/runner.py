@@ -8,6 +8,8 @@ that owns it, and a different job refuses to start on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,6 +28,15 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, job: str) -> None:
         raise RuntimeError(f"checkpoint {checkpoint} belongs to job {owner!r}, not {job!r}")
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the checkpoint's contents: a folder made anew at the same path gets another."""
+    marker = f"{checkpoint.rstrip('/')}/_flightlens_id"
+    found = storage.read_small_text(spark, marker)
+    if found is None:
+        storage.write_small_text(spark, marker, found := uuid.uuid4().hex)
+    return found
+
+
 def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``"available-now"`` drains what is there and stops; ``"once"`` runs one batch;
     any other text is a processing-time interval such as ``"1 second"``."""
@@ -42,15 +53,13 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, j
     """Start ``writer`` on ``checkpoint`` and wait for it.
 
     With an available-now or once trigger the call returns when the input is
-    drained. With an interval trigger it runs until stopped, for ``timeout``
-    seconds when given, or, with ``stop_when_drained``, until everything
-    available has been processed; then it stops the query.
+    drained. With an interval trigger it runs until stopped or, with
+    ``stop_when_drained``, until everything available has been processed. With
+    any trigger, ``timeout`` seconds end it; a later run goes on from there.
     """
     claim_checkpoint(spark, checkpoint, job)
     query = apply_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
-    if trigger in (None, "available-now", "once"):
-        query.awaitTermination()
-    elif stop_when_drained:
+    if stop_when_drained and trigger not in (None, "available-now", "once"):
         query.processAllAvailable()
         query.stop()
     elif timeout is not None:

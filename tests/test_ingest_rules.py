@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.functions.csvfields import split_csv
 from flightlens.operators import ingest
 from flightlens.schema import MESSAGE_SCHEMA
 from flightlens.sources.landing import read_landing_lines
@@ -196,3 +197,11 @@ def test_us_dates_add_exactly_the_us_dated_lines(spark, medium_dir):
         F.split("value", ",").getItem(0).rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"))
     assert extra and extra <= keys(dated)
     assert keys(dated) - extra == keys(dated.join(us, ["file_name", "line_no"], "left_anti"))
+
+
+def test_control_characters_survive_the_split(spark):
+    # made-up lines with the character that stands for a comma inside quotes while a line is split
+    lines = ['a\x01b,"c,\x01d",e\x01ae', '"\x01b,\x01a"']
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(
+        split_csv(F.col("line"))).collect()]
+    assert got == [['a\x01b', '"c,\x01d"', 'e\x01ae'], ['"\x01b,\x01a"']]

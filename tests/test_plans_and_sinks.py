@@ -52,13 +52,10 @@ def test_heavy_hitters_stay_within_bound(spark):
     values = ["hot"] * 3000 + [f"k{rng.randint(0, 400)}" for _ in range(6000)]
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "airport string").repartition(6)
-    capacity = 50
-    estimates = {r["airport"]: r["count"] for r in heavy_hitters.heavy_hitters(df, "airport", capacity).collect()}
-    exact = {r["airport"]: r["count"] for r in df.groupBy("airport").count().collect()}
-    bound = len(values) / (capacity + 1)
-    for key, count in exact.items():
-        assert count - bound <= estimates.get(key, 0) <= count
-    assert estimates["hot"] >= 3000 - bound
+    tracked = 256
+    estimates = heavy_hitters.heavy_hitters(df, "airport", k=1, tracked=tracked).collect()
+    assert [r["airport"] for r in estimates] == ["hot"]
+    assert abs(estimates[0]["count"] - 3000) <= 3.5 * len(values) / tracked
 
 
 def test_approx_top_airports_exact_on_few_airports(spark, small_dir):

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens.operators import metrics, trips
 from flightlens.schema import MESSAGE_SCHEMA
+from flightlens.sinks import landed
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sources.topic import read_topic_archive
-from flightlens.streaming import jobs
-from flightlens.streaming.runner import claim_checkpoint
+from flightlens.streaming import jobs, live
+from flightlens.streaming.runner import claim_checkpoint, run_stream
 from flights_fixture import EDGE_ROWS, flights_from_rows
 
 TRIP_COLS = ("route", "depdate", "flight_xy", "xy_delay", "flight_yz", "yz_delay", "total_delay")
@@ -134,19 +137,107 @@ def test_checkpoint_of_another_job_is_refused(spark, scratch):
         raise AssertionError("a foreign checkpoint was accepted")
 
 
-def test_watermark_keeps_answers_for_a_feed_in_date_order(spark, scratch):
+def test_files_with_old_times_are_loaded(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    root, checkpoint = os.path.join(scratch, "landed"), os.path.join(scratch, "c")
+
+    def land(name, row, days_old):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(row + "\n")
+        os.utime(path, (time.time() - days_old * 86400,) * 2)
+
+    land("a.csv", EDGE_ROWS[0], 0)
+    jobs.ingest_landing_stream(spark, folder, root, checkpoint)
+    land("b.csv", EDGE_ROWS[1], 400)
+    land("c.csv", EDGE_ROWS[2], 0)
+    jobs.ingest_landing_stream(spark, folder, root, checkpoint)
+    assert landed.read_flights(spark, root, ("file_name", "line_no")).count() == 3
+
     topic = Topic(spark, os.path.join(scratch, "topic"))
-    ordered = sorted(EDGE_ROWS, key=lambda r: r.split(",")[0])
-    topic.send(*ordered[:4])
-    topic.send(*ordered[4:])
-    got = jobs.best_trip_table(spark, topic.stream(), os.path.join(scratch, "t"), os.path.join(scratch, "c"),
-                               watermark="3 days")
-    assert table_rows(got, *TRIP_COLS) == table_rows(trips.best_trips(flights_from_rows(spark)), *TRIP_COLS)
+    topic.send(EDGE_ROWS[0])
+    target, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "tc")
+    jobs.airport_traffic_table(spark, topic.stream(), target, checkpoint)
+    before = set(os.listdir(topic.folder))
+    topic.send(EDGE_ROWS[1])
+    for name in set(os.listdir(topic.folder)) - before:
+        os.utime(os.path.join(topic.folder, name), (time.time() - 400 * 86400,) * 2)
+    table = jobs.airport_traffic_table(spark, topic.stream(), target, checkpoint)
+    assert table.read().agg(F.sum("flights")).first()[0] == 4
+
+
+def _forget_last_commit(checkpoint):
+    """What a crash leaves that comes after a batch's output and before its commit."""
+    commits = sorted(int(x) for x in os.listdir(os.path.join(checkpoint, "commits")) if x.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+@pytest.mark.parametrize("job", [jobs.airport_traffic_table, jobs.busiest_airports, jobs.weekday_delay_ranking,
+                                 jobs.best_trip_table])
+def test_restart_between_output_and_commit(spark, scratch, job):
+    def run(name, crash):
+        topic = Topic(spark, os.path.join(scratch, name))
+        target, checkpoint = os.path.join(scratch, name + "-t"), os.path.join(scratch, name + "-c")
+        topic.send(*EDGE_ROWS[:5])
+        job(spark, topic.stream(), target, checkpoint)
+        if crash:
+            _forget_last_commit(checkpoint)
+        topic.send(*EDGE_ROWS[5:])
+        found = job(spark, topic.stream(), target, checkpoint)
+        return found.read() if isinstance(found, KeyedTable) else found
+
+    whole = run("whole", False)
+    assert table_rows(run("crashed", True), *whole.columns) == table_rows(whole, *whole.columns)
+
+
+def test_table_of_another_checkpoint_is_refused(spark, scratch):
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    topic.send(EDGE_ROWS[0])
+    target = os.path.join(scratch, "t")
+    jobs.airport_traffic_table(spark, topic.stream(), target, os.path.join(scratch, "one"))
+    with pytest.raises(RuntimeError, match="belongs to checkpoint"):
+        jobs.airport_traffic_table(spark, topic.stream(), target, os.path.join(scratch, "two"))
+
+
+def test_batches_without_flights(spark, scratch):
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    topic.send("", "made-up junk, not a flight")
+    saved = jobs.airline_delay_partials(spark, topic.stream(), os.path.join(scratch, "p"), os.path.join(scratch, "pc"))
+    assert saved.count() == 0 and dict(saved.dtypes)["batch_id"] == "bigint"
+    args = spark, topic.stream(), os.path.join(scratch, "t"), os.path.join(scratch, "tc")
+    assert jobs.best_trip_table(*args).count() == 0
+    topic.send(*EDGE_ROWS)
+    assert table_rows(jobs.best_trip_table(*args), *TRIP_COLS) == table_rows(
+        trips.best_trips(flights_from_rows(spark)), *TRIP_COLS)
+
+
+def test_time_limit_ends_a_draining_stream(spark, scratch):
+    topic, done = Topic(spark, os.path.join(scratch, "topic")), []
+    for row in EDGE_ROWS[:4]:
+        topic.send(row)
+    writer = topic.stream().writeStream.foreachBatch(lambda batch, batch_id: done.append(batch_id) or time.sleep(6))
+    run_stream(spark, writer, os.path.join(scratch, "c"), "slow", timeout=2)
+    assert len(done) < 4
+
+
+def test_live_job_reads_the_topic(spark, scratch, monkeypatch):
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    topic.send(*EDGE_ROWS)
+    asked = []
+    monkeypatch.setattr(live, "read_topic", lambda spark, servers, name: asked.append((servers, name)) or topic.stream())
+    target = os.path.join(scratch, "t")
+    live.main(["airport_traffic", "--servers", "broker:9092", "--topic", "flights", "--target", target,
+               "--checkpoint", os.path.join(scratch, "c"), "--trigger", "available-now"])
+    assert asked == [("broker:9092", "flights")]
+    assert KeyedTable(spark, target, ["airport"]).read().agg(F.sum("flights")).first()[0] > 0
 
 
 def test_topic_ingestion_resumes_without_loss_or_repeat(spark, scratch):
     from flightlens.operators.ingest import ingest_messages
-    from flightlens.sinks import landed
     topic = Topic(spark, os.path.join(scratch, "topic"))
     root, checkpoint = os.path.join(scratch, "landed"), os.path.join(scratch, "c")
     topic.send(EDGE_ROWS[0] + "\r\n" + EDGE_ROWS[1], "", "bad,record")
@@ -161,8 +252,8 @@ def test_topic_ingestion_resumes_without_loss_or_repeat(spark, scratch):
     assert landed.read_quarantine(spark, root, keys, "line").count() == 1
 
 
-def test_keyed_table_keeps_its_newest_versions(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "board"), ["airport"], retain=2)
+def test_keyed_table_removes_versions_by_age(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "board"), ["airport"], keep_seconds=0)
     for batch_id in range(5):
         table.upsert(spark.createDataFrame([("AAA", batch_id)], "airport string, flights long"), batch_id)
     assert table.versions() == [3, 4]
