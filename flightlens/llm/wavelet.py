@@ -21,7 +21,7 @@ from flightlens.llm.tables import WorkTables
 from flightlens.llm.tokens import encoder
 
 #: Documents are added to a shard until it has this many ids.
-SHARD_IDS = 4 << 20
+SHARD_IDS = 1 << 20
 #: About this many documents are sorted together.
 DOCUMENTS_PER_RANGE = 8192
 _BLOCK = 512
@@ -190,14 +190,18 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                 begin = np.append(0, ends[:-1])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(begin + row["before"]), pa.array(ends - begin),
-                     pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                    [pa.array([row[x]] * len(ends), pa.int32()) for x in ("range", "part")] +
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(begin), pa.array(ends - begin),
+                     pa.array(sums, pa.int64())], ["range", "part", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     # one narrow row for each shard
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("range", "part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return shards.join(starts, ["range", "part"]).mapInArrow(
-        documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # only the digests are joined, never the planes
+    found = shards.mapInArrow(
+        documents, "range int, part int, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(starts, ["range", "part"]).select(
+        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def written_tokens(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
