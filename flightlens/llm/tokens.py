@@ -8,6 +8,7 @@ the ids are put together again. The ids equal those of the whole text.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,8 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # tasks fill the cores already, so the library's own threads only add work
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
         self.zero, = self.tokenizer.encode("0", add_special_tokens=False).ids
