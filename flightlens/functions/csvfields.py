@@ -43,10 +43,12 @@ def is_blank(text: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """Split a line at commas outside double quotes; keep empty fields.
+    """Split a line at commas outside double quotes and unquote the fields; keep empty ones.
 
     Lines without quotes take a plain split. Otherwise quoted segments,
     paired left to right, have their commas masked before the split.
+    Unquoting here, for all fields in one expression, keeps the code that
+    Spark generates for a line small enough for the JVM to compile.
     """
     plain = F.split(line, ",", -1)
     segments = F.regexp_extract_all(F.replace(line, F.lit(_MARK), F.lit(_MARK_ITSELF)), F.lit(_SEGMENT), 0)
@@ -56,7 +58,7 @@ def split_csv(line: Column) -> Column:
         "")
     quoted = F.transform(F.split(masked, ",", -1), lambda f: F.replace(
         F.replace(f, F.lit(_COMMA), F.lit(",")), F.lit(_MARK_ITSELF), F.lit(_MARK)))
-    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(F.transform(quoted, unquote))
 
 
 def unquote(field: Column) -> Column:

@@ -31,8 +31,8 @@ def classify_lines(lines: DataFrame, text_col: str = "value", strip_cr: bool = T
     filled for valid lines only.
 
     The parse runs as a chain of projections, each step computed once per
-    row and referenced by name in the next (split, unquote, trim, cast,
-    check), so every regular expression runs once per field.
+    row and referenced by name in the next (split, trim, cast, check), so
+    every regular expression runs once per field.
     """
     keep = list(lines.columns)
     text = F.col(text_col)
@@ -45,9 +45,7 @@ def classify_lines(lines: DataFrame, text_col: str = "value", strip_cr: bool = T
     df = df.select("*", C.is_blank(F.col("_line")).alias("_blank"))
     df = df.select("*", F.when(~F.col("_blank"), C.split_csv(F.col("_line"))).alias("_fields"))
     df = df.select("*", F.size("_fields").alias("_n"),
-                   *[F.get(F.col("_fields"), i).alias(f"_r_{n}") for i, n in enumerate(FLIGHT_NAMES)])
-    df = df.select(*[c for c in df.columns if not c.startswith("_r_")],
-                   *[C.unquote(F.col(f"_r_{n}")).alias(f"_f_{n}") for n in FLIGHT_NAMES])
+                   *[F.get(F.col("_fields"), i).alias(f"_f_{n}") for i, n in enumerate(FLIGHT_NAMES)])
     df = df.select("*", *[C.trim_white(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in numeric])
     df = df.select("*", *[F.when(F.col(f"_t_{n}").rlike(C.DECIMAL_PATTERN),
                                  F.col(f"_t_{n}").try_cast("double")).alias(f"_d_{n}") for n in numeric])

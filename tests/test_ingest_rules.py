@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from flightlens.functions.csvfields import split_csv
 from flightlens.operators import ingest
 from flightlens.schema import MESSAGE_SCHEMA
 from flightlens.sources.landing import read_landing_lines
+from flightlens.sources.tables import landed_lines
 from flights_fixture import lines_frame
 
 GOOD = "2008-02-28,AAA,800,5,HUB,1000,10,4,1,PA,100,2008"
@@ -204,4 +206,16 @@ def test_control_characters_survive_the_split(spark):
     lines = ['a\x01b,"c,\x01d",e\x01ae', '"\x01b,\x01a"']
     got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(
         split_csv(F.col("line"))).collect()]
-    assert got == [['a\x01b', '"c,\x01d"', 'e\x01ae'], ['"\x01b,\x01a"']]
+    assert got == [['a\x01b', 'c,\x01d', 'e\x01ae'], ['\x01b,\x01a']]
+
+
+def test_generated_parse_is_small_enough_to_compile(spark, small_dir, capsys):
+    # the JVM interprets methods of more than 8,000 bytes
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ingest.file_load_report(landed_lines(spark, small_dir)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
