@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import cleaning, ingest, metrics, trips
 from flightlens.plans.flight_trips import trips_sql
+from flightlens.schema import CSV_FIELDS, FLIGHT_COLUMNS
 from flightlens.session import new_work_dir
 from flightlens.sinks import landed
 from flightlens.sinks.topic import lines_as_messages
@@ -136,13 +137,7 @@ def publish_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # field is a count or a code, and dates real calendar dates.
 
 _WHITE = r"[ \t\n\r\f\x0B]"
-_FIELD_SPECS = (
-    ("flight_date", "date"), ("origin", "text"), ("dep_time", "whole"), ("dep_delay", "decimal"),
-    ("dest", "text"), ("arr_time", "whole"), ("arr_delay", "decimal"), ("day_of_week", "whole"),
-    ("airline_id", "whole"), ("carrier", "text"), ("flight_num", "whole"), ("year", "whole"),
-)
-_CSV_NAMES = ("FlightDate", "Origin", "DepTime", "DepDelay", "Dest", "ArrTime", "ArrDelay",
-              "DayOfWeek", "AirlineID", "Carrier", "FlightNum", "Year")
+_FIELD_SPECS = [(name, kind) for name, _, kind in FLIGHT_COLUMNS]
 
 
 def _sql_field(i: int) -> str:
@@ -186,7 +181,7 @@ def classified_lines_sql(source: str, keys: str, text: str, strip_cr: bool = Tru
     typed = ",\n       ".join(f"{_sql_typed(_sql_field(i), kind, layouts)} AS p_{name}"
                                for i, (name, kind) in enumerate(_FIELD_SPECS))
     checks = " ".join(f"WHEN p_{name} IS NULL THEN 'bad {label}'"
-                      for (name, kind), label in zip(_FIELD_SPECS, _CSV_NAMES) if kind != "text")
+                      for (name, kind), label in zip(_FIELD_SPECS, CSV_FIELDS) if kind != "text")
     return f"""
 WITH l0 AS (SELECT {keys}, {text} AS text, {line} AS line FROM {source}),
 l1 AS (
