@@ -10,6 +10,8 @@ streams.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -245,3 +247,16 @@ def message_load_report(messages: DataFrame, date_layouts=("yyyy-M-d",)) -> Data
         F.min("timestamp").alias("first_publish"),
         F.max("timestamp").alias("last_publish"),
     )
+
+
+def unify_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct flight of all feeds once, with how often every feed delivered it.
+
+    ``feeds`` maps the name of a count column to the flights of one feed. Flights
+    are the same when all twelve fields are equal. Copies are counted in each task
+    before the shuffle, so a record that was sent very often costs no more.
+    """
+    names = list(feeds)
+    parts = [flights.select(*FLIGHT_NAMES, *(F.lit(int(x == name)).cast("long").alias(x) for x in names))
+             for name, flights in feeds.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy(*FLIGHT_NAMES).agg(*(F.sum(x).alias(x) for x in names))

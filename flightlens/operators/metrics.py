@@ -88,16 +88,14 @@ def delay_totals(flights: DataFrame, keys=("airline_id",), measure: str = "arr_d
             .agg(F.sum(measure).alias("delay_sum"), F.count(F.lit(1)).alias("delay_count")))
 
 
-def merge_delay_totals(partials: DataFrame, keys=("airline_id",),
-                       duplicate_keys=("batch_id", "airline_key")) -> DataFrame:
+def merge_delay_totals(partials: DataFrame, keys=("airline_id",)) -> DataFrame:
     """Final totals and mean from saved partial totals.
 
-    A batch saved twice repeats its rows exactly; rows equal in
-    ``duplicate_keys`` count once. The mean is total sum over total count,
-    never a mean of per-batch means.
+    A batch saved twice repeats its rows exactly, so rows that are equal in every
+    column count once; ``partials`` names the batch of each row. The mean is total
+    sum over total count, never a mean of per-batch means.
     """
-    distinct = partials.dropDuplicates(list(duplicate_keys)) if duplicate_keys else partials
-    return (distinct.groupBy(*keys)
+    return (partials.distinct().groupBy(*keys)
             .agg(F.sum("delay_sum").alias("delay_sum"), F.sum("delay_count").cast("long").alias("delay_count"))
             .withColumn("mean_delay", F.col("delay_sum") / F.col("delay_count")))
 
@@ -191,3 +189,44 @@ def carrier_code_reuse(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     return (shared.where(F.col("_airlines") > 1).join(labels, "airline_id", "left")
             .select("carrier", "airline_id", "airline_name", "first_year", "last_year",
                     "first_flight_year", "last_flight_year", "flights"))
+
+
+def route_carrier_ranking(flights: DataFrame, k: int = 10) -> DataFrame:
+    """For every directed route, its ``k`` carriers with the lowest mean arrival delay.
+
+    Flights are reduced to one row per route and carrier first. The limit per
+    route then runs in each task before rows are dealt out by route, so a busy
+    route is never sorted whole. Ties go to the lower carrier code.
+    """
+    means = (flights.where(F.col("arr_delay").isNotNull())
+             .groupBy("origin", F.col("dest").alias("destination"), "carrier")
+             .agg(F.avg("arr_delay").alias("mean_delay"), F.count(F.lit(1)).alias("flights")))
+    order = Window.partitionBy("origin", "destination").orderBy("mean_delay", "carrier")
+    ranked = means.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("origin", "destination", "rank", "carrier", "mean_delay", "flights")
+
+
+def route_delay_by_month(flights: DataFrame) -> DataFrame:
+    """Mean arrival delay per directed route and month of ``flight_date``, truncated."""
+    months = flights.select("origin", "dest", "arr_delay", F.year("flight_date").alias("year"),
+                            F.month("flight_date").alias("month"))
+    return truncated_mean_delay(months, ["origin", "dest", "year", "month"], "arr_delay",
+                                ["origin", "destination", "year", "month"])
+
+
+def airline_monthly_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per airline and month: flights, cancellations, diversions, mean delay, and that of a year before.
+
+    The month comes from ``flight_date``. Flights without an airline id form one
+    group a month. The year before is looked up by its distance in months, so
+    missing months don't shift it; the window runs over one row per airline and
+    month.
+    """
+    months = flights.groupBy("airline_id", F.year("flight_date").alias("year"), F.month("flight_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if("cancelled").alias("cancelled"),
+        F.count_if("diverted").alias("diverted"), F.avg("arr_delay").alias("mean_delay"))
+    year_before = Window.partitionBy("airline_id").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
+    months = months.withColumn("previous_mean_delay", F.max("mean_delay").over(year_before))
+    return months.join(airlines.select("airline_id", "airline_name"), "airline_id", "left").select(
+        "airline_id", "airline_name", "year", "month", "flights", "cancelled", "diverted", "mean_delay",
+        "previous_mean_delay")

@@ -247,3 +247,38 @@ WHERE airline_id IS NOT NULL
 ORDER BY mean_delay, airline_id
 LIMIT 10
 """
+
+
+def route_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carrier to take from X to Y: the ten least delayed ones of every directed route."""
+    return M.route_carrier_ranking(ontime(spark, data_dir))
+
+
+ROUTE_CARRIER_RANKING_SQL = """
+SELECT origin, dest AS destination,
+       CAST(row_number() OVER (PARTITION BY origin, dest ORDER BY avg(arr_delay), carrier) AS INTEGER) AS rank,
+       carrier, avg(arr_delay) AS mean_delay, count(*) AS flights
+FROM ontime WHERE arr_delay IS NOT NULL
+GROUP BY origin, dest, carrier
+QUALIFY rank <= 10
+"""
+
+
+def airline_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's month next to the same month a year earlier."""
+    return M.airline_monthly_scorecard(ontime(spark, data_dir), read_table(spark, data_dir, "airlines"))
+
+
+AIRLINE_MONTHLY_SCORECARD_SQL = """
+WITH months AS (
+  SELECT airline_id, CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+         count(*) AS flights, count(*) FILTER (cancelled) AS cancelled, count(*) FILTER (diverted) AS diverted,
+         avg(arr_delay) AS mean_delay
+  FROM ontime GROUP BY ALL
+)
+SELECT m.airline_id, a.airline_name, m.year, m.month, m.flights, m.cancelled, m.diverted, m.mean_delay,
+       p.mean_delay AS previous_mean_delay
+FROM months m
+LEFT JOIN months p ON p.airline_id IS NOT DISTINCT FROM m.airline_id AND p.month = m.month AND p.year = m.year - 1
+LEFT JOIN airlines a ON a.airline_id = m.airline_id
+"""

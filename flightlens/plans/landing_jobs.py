@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import cleaning, ingest, metrics, trips
 from flightlens.plans.flight_trips import trips_sql
-from flightlens.schema import CSV_FIELDS, FLIGHT_COLUMNS
+from flightlens.schema import CSV_FIELDS, FLIGHT_COLUMNS, FLIGHT_NAMES
 from flightlens.session import new_work_dir
 from flightlens.sinks import landed
 from flightlens.sinks.topic import lines_as_messages
-from flightlens.sinks.trip_table import read_trip_table, write_trip_table
+from flightlens.sinks.trip_table import trip_table
 from flightlens.sources.tables import landed_lines, topic_dump
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming.jobs import ingest_topic_stream
@@ -86,11 +86,11 @@ def late_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best trips from the landed files, written as a trip table partitioned by depdate."""
+    """Best trips from the landed files, written as a trip table whose parts are the dates."""
     flights, _ = ingest.ingest_lines(landed_lines(spark, data_dir))
-    target = new_work_dir(spark, "trip_table")
-    write_trip_table(trips.best_trips(flights), target)
-    return read_trip_table(spark, target)
+    table = trip_table(spark, new_work_dir(spark, "trip_table"))
+    table.replace(trips.best_trips(flights))
+    return table.read()
 
 
 # --- topic ----------------------------------------------------------------------
@@ -129,6 +129,27 @@ def publish_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_as_messages(landed_lines(spark, data_dir))
 
 
+def write_flight_history(spark: SparkSession, lines: DataFrame, messages: DataFrame, root: str) -> DataFrame:
+    """Build one flight table under ``root`` from landed lines and topic messages.
+
+    Both feeds are validated, with their invalid records in a quarantine of their
+    own: ``root/files``, ``root/messages`` and the table itself, ``root/history``.
+    A rerun replaces all three.
+    """
+    land_flight_files(spark, lines, f"{root}/files")
+    records = ingest.classify_lines(ingest.message_records(messages), text_col="line", strip_cr=False)
+    landed.write_landed(landed.landed_rows(records, RECORD_KEYS, text_col="line"), f"{root}/messages")
+    history = ingest.unify_feeds({"file_copies": landed.read_flights(spark, f"{root}/files", ()),
+                                  "message_copies": landed.read_flights(spark, f"{root}/messages", ())})
+    history.write.mode("overwrite").parquet(f"{root}/history")
+    return spark.read.schema(history.schema).parquet(f"{root}/history")
+
+
+def unified_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight record of both feeds once, with how often each feed delivered it."""
+    return write_flight_history(spark, landed_lines(spark, data_dir), topic_dump(spark, data_dir),
+                                new_work_dir(spark, "flight_history"))
+
 
 # --- reference SQL -----------------------------------------------------------------
 # The same line rules in plain SQL (DuckDB dialect): one trailing carriage
@@ -310,3 +331,11 @@ SELECT file_name, line_no, flight_date, latest_earlier_date,
        CAST(datediff('day', flight_date, latest_earlier_date) AS INTEGER) AS days_late
 FROM w WHERE flight_date < latest_earlier_date
 """
+
+_FIELDS = ", ".join(FLIGHT_NAMES)
+UNIFIED_FLIGHT_HISTORY_SQL = f"""
+SELECT {_FIELDS}, CAST(sum(of_file) AS BIGINT) AS file_copies, CAST(sum(1 - of_file) AS BIGINT) AS message_copies
+FROM (SELECT {_FIELDS}, 1 AS of_file FROM ({INGEST_FLIGHT_FILES_SQL}) f
+      UNION ALL SELECT {_FIELDS}, 0 FROM ({INGEST_FLIGHT_MESSAGES_SQL}) m) b
+GROUP BY {_FIELDS}
+"""

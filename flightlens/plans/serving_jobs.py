@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.operators import heavy_hitters, metrics, trips, warmups
 from flightlens.plans.flight_metrics import AIRPORT_CARRIER_DELAY_SQL, AIRPORT_TRAFFIC_SQL
@@ -10,7 +11,7 @@ from flightlens.plans.flight_trips import BEST_TRIPS_SQL
 from flightlens.session import new_work_dir
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.text_batches import csv_lines, save_text_batch
-from flightlens.sinks.trip_table import merge_into_trip_table, normalized_board, read_trip_table, write_trip_table
+from flightlens.sinks.trip_table import merge_trips, trip_table
 from flightlens.sources.tables import ontime, read_table
 
 
@@ -31,20 +32,33 @@ SELECT airport, carrier, average_delay FROM fresh
 """
 
 
+def route_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A served table of how each directed route's mean arrival delay moves from month to month."""
+    table = KeyedTable(spark, new_work_dir(spark, "route_delay_by_month"), ["origin", "destination", "year", "month"])
+    table.upsert(metrics.route_delay_by_month(ontime(spark, data_dir)), batch_id=0)
+    return table.read()
+
+
+ROUTE_DELAY_BY_MONTH_SQL = """
+SELECT origin, dest AS destination, CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+       CAST(trunc(avg(arr_delay)) AS BIGINT) AS average_delay
+FROM ontime GROUP BY ALL
+"""
+
+
 def merge_best_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the best trips into the served trip table, replacing a row only for a strictly better trip."""
-    work = new_work_dir(spark, "trip_board")
-    table = f"{work}/table"
-    write_trip_table(normalized_board(read_table(spark, data_dir, "trip_board")), table)
-    merge_into_trip_table(spark, trips.best_trips(ontime(spark, data_dir)), table, f"{work}/staging")
-    return read_trip_table(spark, table)
+    table = trip_table(spark, new_work_dir(spark, "trip_board"))
+    table.replace(read_table(spark, data_dir, "trip_board"))
+    merge_trips(table, trips.best_trips(ontime(spark, data_dir)))
+    return table.read()
 
 
 MERGE_BEST_TRIPS_SQL = f"""
 WITH fresh AS ({BEST_TRIPS_SQL}),
 candidates AS (
   SELECT route, depdate, flight_xy, xy_delay, flight_yz, yz_delay,
-         coalesce(total_delay, xy_delay + yz_delay) AS total, 0 AS newer
+         xy_delay + yz_delay AS total, 0 AS newer
   FROM trip_board
   UNION ALL
   SELECT route, depdate, flight_xy, xy_delay, flight_yz, yz_delay, total_delay, 1 FROM fresh
@@ -55,6 +69,29 @@ QUALIFY row_number() OVER (PARTITION BY route, depdate ORDER BY total, newer) =
 """
 
 
+def trip_table_upkeep(spark: SparkSession, data_dir: str, keep_seconds: float = 3600) -> DataFrame:
+    """Merge the best trips into the served table month by month, keeping it compact in between.
+
+    Each of the twelve merges takes the trips of one calendar month. Upkeep after
+    every third merge joins small writes into larger files and removes what was
+    replaced more than ``keep_seconds`` ago. It changes no row, so the table
+    equals one merged at once.
+    """
+    work = new_work_dir(spark, "trip_upkeep")
+    trips.best_trips(ontime(spark, data_dir)).write.parquet(f"{work}/best")
+    best = spark.read.parquet(f"{work}/best")
+    table = trip_table(spark, f"{work}/table")
+    table.replace(read_table(spark, data_dir, "trip_board"))
+    for month in range(1, 13):
+        merge_trips(table, best.where(F.month(F.col("depdate").cast("date")) == month))
+        if month % 3 == 0:
+            table.upkeep(keep_seconds)
+    return table.read()
+
+
+TRIP_TABLE_UPKEEP_SQL = MERGE_BEST_TRIPS_SQL
+
+
 def save_airport_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the airport counts as text batch 0 and read the lines back."""
     root = new_work_dir(spark, "airport_counts_text")

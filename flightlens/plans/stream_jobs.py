@@ -9,6 +9,8 @@ interval trigger.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from flightlens.operators.ingest import message_flights
 from flightlens.plans.flight_trips import trips_sql
 from flightlens.plans.landing_jobs import INGEST_FLIGHT_MESSAGES_SQL
 from flightlens.session import new_work_dir
-from flightlens.sinks.trip_table import merge_into_trip_table, read_trip_table
+from flightlens.sinks.item_folder import ItemFolder, read_items
+from flightlens.sinks.trip_table import merge_trips, trip_table
+from flightlens.sources.landing import EVERY_AGE
 from flightlens.sources.tables import read_table
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming import jobs
@@ -32,10 +36,11 @@ def topic_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 64)
                               max_files_per_trigger=files_per_batch)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of ``data_dir`` as a stream of rows."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
+    """A Parquet table of ``data_dir`` as a stream of rows, at most ``files_per_batch`` files a batch."""
     schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    reader = spark.readStream.schema(schema).option("maxFileAge", EVERY_AGE).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _work(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -126,6 +131,23 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("batch_id", "status", "n")
 
 
+def stream_status_counts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that each arrival batch's status counts send, kept in a folder that takes the topic's place."""
+    target, checkpoint = _work(spark, "status_counts_to_topic")
+    jobs.status_counts_to_topic(
+        spark, warmups.order_lines(table_stream(spark, data_dir, "orders")),
+        lambda messages, batch_id: jobs.write_batch_partition(messages, target, batch_id), checkpoint, "available-now")
+    return spark.read.schema("batch_id long, value string").parquet(target)
+
+
+def stream_delays_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean delays per airport and partner as items of a store, here a folder of items."""
+    target, checkpoint = _work(spark, "delays_to_store")
+    jobs.delays_to_store(spark, topic_stream(spark, data_dir), partial(ItemFolder, target), checkpoint)
+    return read_items(spark, target, "question string, airport string, partner string, average_delay long, flights long",
+                      ["question", "airport", "partner"], "flights").drop("flights")
+
+
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words counted within each arrival batch of the documents stream, saved by batch id."""
     target, checkpoint = _work(spark, "word_counts")
@@ -137,14 +159,14 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_local_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips joined only within each arrival batch, merged into the trip table when strictly better."""
     target, checkpoint = _work(spark, "batch_local_trips")
-    staging = f"{target}-staging"
+    table = trip_table(spark, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_trip_table(spark, trips.best_trips(message_flights(batch)), target, staging)
+        merge_trips(table, trips.best_trips(message_flights(batch)))
 
     writer = topic_stream(spark, data_dir).writeStream.foreachBatch(merge)
     jobs.run_stream(spark, writer, checkpoint, "batch_local_trips")
-    return read_trip_table(spark, target)
+    return table.read()
 
 
 # --- reference SQL of the final tables ------------------------------------------------
@@ -198,3 +220,11 @@ FROM {VALID_MESSAGE_FLIGHTS_SQL} f GROUP BY origin, dest
 """
 
 STREAM_BEST_TRIP_TABLE_SQL = trips_sql(per_destination=False, best=True, source=VALID_MESSAGE_FLIGHTS_SQL)
+
+STREAM_DELAYS_TO_STORE_SQL = f"""
+SELECT question, airport, partner, CAST(trunc(avg(delay)) AS BIGINT) AS average_delay
+FROM (SELECT '2.1' AS question, origin AS airport, carrier AS partner, dep_delay AS delay FROM {VALID_MESSAGE_FLIGHTS_SQL} a
+      UNION ALL SELECT '2.2', origin, dest, dep_delay FROM {VALID_MESSAGE_FLIGHTS_SQL} b
+      UNION ALL SELECT '2.4', origin, dest, arr_delay FROM {VALID_MESSAGE_FLIGHTS_SQL} c) d
+GROUP BY question, airport, partner
+"""

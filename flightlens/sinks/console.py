@@ -10,13 +10,6 @@ def to_console(df: DataFrame, n: int = 10) -> None:
     df.show(n, truncate=False)
 
 
-def console_stream(running: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "complete"):
-    """Start a streaming query that prints ``n`` rows of ``running`` after every batch."""
-    return (running.writeStream.format("console").outputMode(output_mode)
-            .option("numRows", n).option("truncate", False)
-            .option("checkpointLocation", checkpoint).start())
-
-
 def write_to_store(df: DataFrame, client_factory, batch_size: int = 500) -> None:
     """Write every row to a key-value store, one client per task.
 

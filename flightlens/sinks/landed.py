@@ -16,11 +16,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.operators.ingest import INVALID, VALID, _fail_message, select_by_status
-from flightlens.schema import FLIGHT_NAMES
+from flightlens.schema import FLIGHT_NAMES, FLIGHT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
+from flightlens.sinks import storage
 
 FLIGHTS, QUARANTINE = "flights", "quarantine"
+#: Columns of both tables and of either origin: lines of files, or records of messages.
+_STORED = T.StructType([
+    *FLIGHT_SCHEMA.fields, *(LINE_SCHEMA[x] for x in ("file_name", "line_no")),
+    *(MESSAGE_SCHEMA[x] for x in ("partition", "offset")), T.StructField("record_no", T.IntegerType()),
+    *(T.StructField(x, T.StringType()) for x in ("text", "reason", "table"))])
 
 
 def landed_rows(classified: DataFrame, keep, text_col: str = "value", on_error: str = "drop") -> DataFrame:
@@ -50,13 +57,18 @@ def append_landed_batch(rows: DataFrame, root: str, batch_id: int) -> None:
      .partitionBy("table", "batch_id").parquet(root))
 
 
+def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One of the two tables with its fixed types, which also hold when no line was landed."""
+    if not storage.exists(spark, root):
+        return spark.createDataFrame([], _STORED)
+    return spark.read.schema(_STORED).parquet(root).where(F.col("table") == table)
+
+
 def read_flights(spark: SparkSession, root: str, keep) -> DataFrame:
     """The landed flights under ``root`` with their provenance columns."""
-    df = spark.read.parquet(root).where(F.col("table") == FLIGHTS)
-    return df.select(*FLIGHT_NAMES, *keep)
+    return _read(spark, root, FLIGHTS).select(*FLIGHT_NAMES, *keep)
 
 
 def read_quarantine(spark: SparkSession, root: str, keep, text_name: str = "value") -> DataFrame:
     """The quarantined lines under ``root``: provenance, text as stored, and reason."""
-    df = spark.read.parquet(root).where(F.col("table") == QUARANTINE)
-    return df.select(*keep, F.col("text").alias(text_name), "reason")
+    return _read(spark, root, QUARANTINE).select(*keep, F.col("text").alias(text_name), "reason")

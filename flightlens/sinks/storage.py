@@ -57,19 +57,36 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create ``folder`` with one small text file in it, in one step; fails if the folder exists."""
-    fs, target = _fs_path(spark, folder)
-    draft = f"{target.getParent().toString()}-draft/{uuid.uuid4().hex}"
-    if fs.exists(target):
-        raise FileExistsError(folder)
-    write_small_text(spark, f"{draft}/{name}", text)
-    fs.mkdirs(target.getParent())
-    if not fs.rename(_fs_path(spark, draft)[1], target):
-        raise FileExistsError(folder)
+def files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly under ``path``; empty when it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+    return [x for x in found if not x.startswith((".", "_"))]
+
+
+def size(spark: SparkSession, folder: str, suffix: str) -> tuple[int, int]:
+    """How many files directly under ``folder`` end in ``suffix``, and their bytes."""
+    fs, hpath = _fs_path(spark, folder)
+    found = [s.getLen() for s in fs.listStatus(hpath) if s.getPath().getName().endswith(suffix)]
+    return len(found), sum(found)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file whole and in one step; fails if ``path`` exists, also when two try at once."""
+    jvm, hpath = spark.sparkContext._jvm, _fs_path(spark, path)[1]
+    draft = f"{hpath.getParent().toString()}/.draft-{uuid.uuid4().hex}"
+    write_small_text(spark, draft, text)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
+    never_replace[0] = rename.NONE
+    context.rename(_fs_path(spark, draft)[1], hpath, never_replace)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder this process wrote itself (callers pass only such folders)."""
+    """Delete a folder or file this process wrote itself (callers pass only such paths)."""
     fs, hpath = _fs_path(spark, folder)
     fs.delete(hpath, True)

@@ -1,104 +1,69 @@
-"""The served best-trip table: Parquet by ``depdate``, published in one step.
+"""The served best-trip table: the least delayed trip per route and ``depdate``.
 
-Each write puts its dates into a new folder of their own,
-``<root>/write=<id>/depdate=<date>/``, and then publishes a small list that
-names the current write of every date. Readers open the newest list, so they
-see all of a merge or nothing of it, dates that a merge does not touch are not
-rewritten, and no job overwrites files that are being read. Folders of replaced
-dates stay for readers of older lists, until the table's operator removes them.
-
-``depdate`` stays text ('2008-02-28') when read back, because reads pass the
-table schema instead of letting partition discovery guess a date type.
+It is a :class:`~flightlens.sinks.parted_table.PartedTable` whose parts are the
+dates, so a merge rewrites only the dates it changes. ``depdate`` stays text
+('2008-02-28').
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flightlens.schema import TRIP_NAMES, TRIP_SCHEMA
 from flightlens.sinks import storage
+from flightlens.sinks.parted_table import PartedTable
 
-_STORED = T.StructType([*TRIP_SCHEMA.fields, T.StructField("write", T.StringType())])
 
+def trip_table(spark: SparkSession, root: str) -> PartedTable:
+    """The trip table under ``root``."""
+    return PartedTable(spark, root, TRIP_SCHEMA, "depdate")
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
-    """The newest list's number and, for each write, the dates it is current for."""
-    lists = [int(x) for x in storage.subfolders(spark, f"{path}/_lists")]
-    if not lists:
-        return -1, {}
-    return max(lists), json.loads(storage.read_small_text(spark, f"{path}/_lists/{max(lists)}/dates.json"))
 
+def _total():
+    return F.col("xy_delay") + F.col("yz_delay")
 
-def write_trip_table(trips: DataFrame, path: str, dates: list[str] | None = None) -> None:
-    """Replace the given ``dates`` of the table, or all of it, by ``trips``.
 
-    Each date is one file written by one task; the dates spread over the
-    session's number of shuffle partitions. Dates without new trips end up
-    empty. Two writers at a time are not allowed: the later one fails.
-    """
-    spark, path, name = trips.sparkSession, path.rstrip("/"), uuid.uuid4().hex
-    number, current = _current(spark, path)
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (trips.select(*TRIP_NAMES).repartition(writers, "depdate")
-     .write.partitionBy("depdate").parquet(f"{path}/write={name}"))
-    if dates is None:
-        current, dates = {}, [x.partition("=")[2] for x in storage.subfolders(spark, f"{path}/write={name}")]
-    replaced = set(dates)
-    current = {write: kept for write, old in current.items() if (kept := [x for x in old if x not in replaced])}
-    current[name] = sorted(replaced)
-    storage.publish_text(spark, f"{path}/_lists/{number + 1}", "dates.json", json.dumps(current))
-
-
-def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table as last published, with ``depdate`` as text; empty before the first write."""
-    current = _current(spark, path.rstrip("/"))[1]
-    if not current:
-        return spark.createDataFrame([], TRIP_SCHEMA).select(*TRIP_NAMES)
-    published = F.lit(False)
-    for write, dates in current.items():
-        published |= (F.col("write") == write) & F.col("depdate").isin(dates)
-    return spark.read.schema(_STORED).parquet(path).where(published).select(*TRIP_NAMES)
-
-
-def normalized_board(board: DataFrame) -> DataFrame:
-    """A served board with every ``total_delay`` filled: older writers left it null."""
-    return board.withColumn("total_delay",
-                            F.coalesce(F.col("total_delay"), F.col("xy_delay") + F.col("yz_delay")))
+def _dates(rows: DataFrame) -> set[str]:
+    return {row[0] for row in rows.select("depdate").distinct().collect()}  # days, so few
 
 
 def merge_best(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per (route, depdate), keep the old row unless the new one is strictly less delayed.
 
-    One aggregation over the union of both sides with a map-side partial
-    step; ties keep the old row. Merging the same new rows again changes
-    nothing.
+    A trip's total is the sum of its legs' delays, whatever ``total_delay`` an old
+    row holds; each returned row has that sum. ``changed`` marks rows that the old
+    side lacks or holds with another total. One aggregation over the union of both
+    sides with a map-side partial step; ties keep the old row.
     """
-    def tagged(df: DataFrame, rank: int) -> DataFrame:
-        total = F.coalesce(F.col("total_delay"), F.col("xy_delay") + F.col("yz_delay"))
+    def tagged(df: DataFrame, newer: bool) -> DataFrame:
+        changed = F.lit(True) if newer else ~F.col("total_delay").eqNullSafe(_total())
         return df.select("route", "depdate", F.struct(
-            total.alias("total"), F.lit(rank).alias("newer"),
-            "flight_xy", "xy_delay", "flight_yz", "yz_delay").alias("cand"))
+            _total().alias("total_delay"), F.lit(newer).alias("newer"), "flight_xy", "xy_delay", "flight_yz",
+            "yz_delay", changed.alias("changed")).alias("best"))
 
-    best = (tagged(old, 0).unionByName(tagged(new, 1))
-            .groupBy("route", "depdate").agg(F.min("cand").alias("b")))
-    return best.select("route", "depdate", "b.flight_xy", "b.xy_delay", "b.flight_yz", "b.yz_delay",
-                       (F.col("b.xy_delay") + F.col("b.yz_delay")).alias("total_delay"))
+    best = tagged(old, False).unionByName(tagged(new, True)).groupBy("route", "depdate").agg(F.min("best").alias("best"))
+    return best.select("route", "depdate", "best.*").select(*TRIP_NAMES, "changed")
 
 
-def merge_into_trip_table(spark: SparkSession, new: DataFrame, path: str, staging_root: str) -> None:
-    """Merge ``new`` trips into the table at ``path``, rewriting only the dates they touch.
+def merge_trips(table: PartedTable, new: DataFrame) -> list[str]:
+    """Merge ``new`` trips into the table and return the dates this changed, which alone are rewritten.
 
     The new trips are computed once, into a staging folder, and read from there.
+    Old rows without the right total are corrected, also on dates without new trips.
     """
-    staged_path = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    new.select(*TRIP_NAMES).write.parquet(staged_path)
-    staged = spark.read.schema(new.select(*TRIP_NAMES).schema).parquet(staged_path)
-    dates = [r["depdate"] for r in staged.select("depdate").distinct().collect()]  # days, so few
-    affected = read_trip_table(spark, path).where(F.col("depdate").isin(dates))
-    write_trip_table(merge_best(affected, staged), path, dates)
-    storage.remove_own_folder(spark, staged_path)
+    spark = table.spark
+    staging = f"{table.root}/_staged-{uuid.uuid4().hex}"
+    try:
+        new.select(*TRIP_NAMES).write.parquet(staging)
+        staged = spark.read.schema(TRIP_SCHEMA).parquet(staging)
+        concerned = _dates(staged) | _dates(table.read().where(~F.col("total_delay").eqNullSafe(_total())))
+        merged = merge_best(table.read(concerned), staged)
+        changed = sorted(_dates(merged.where("changed")))
+        if changed:
+            table.replace(merged.where(F.col("depdate").isin(changed)), changed)
+    finally:
+        storage.remove_own_folder(spark, staging)
+    return changed

@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Setting with the number of tasks over which lines and messages are dealt before they are parsed.
+PARSE_TASKS = "spark.flightlens.parseTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
+    """Deal rows over :data:`PARSE_TASKS` tasks, or leave them in their splits where it is unset.
 
-    A small input can arrive as a single Parquet row group, which Spark
-    scans in one task. When there are fewer partitions than the default
-    parallelism the rows are dealt round-robin over that many; a large
-    input already has more splits than cores and passes through without a
-    shuffle.
+    Only an input in fewer splits than there are cores, such as one small file,
+    gains from the shuffle. So it is the caller's choice.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, "")
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def table_path(data_dir: str, name: str) -> str:

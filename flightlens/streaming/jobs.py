@@ -25,14 +25,16 @@ from datetime import timedelta
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.functions.flight_exprs import truncate
-from flightlens.operators import metrics, trips
+from flightlens.operators import metrics, trips, warmups
 from flightlens.operators.ingest import classify_lines, message_flights, message_records
 from flightlens.sinks import landed, storage
+from flightlens.sinks.console import to_console, write_to_store
 from flightlens.sinks.keyed_table import KeyedTable
-from flightlens.sinks.console import write_to_store
-from flightlens.sinks.trip_table import read_trip_table, write_trip_table
+from flightlens.sinks.parted_table import PartedTable
+from flightlens.sinks.trip_table import trip_table
 from flightlens.sources.landing import count_blocks, landing_stream, number_lines, qualified_uri
 from flightlens.streaming.runner import checkpoint_id, run_stream
 
@@ -98,13 +100,35 @@ def mean_delay_table(spark: SparkSession, messages: DataFrame, target: str, chec
     return table
 
 
-def mean_delay_to_store(spark: SparkSession, messages: DataFrame, client_factory, checkpoint: str, keys,
-                        measure: str, names, trigger: str | None = "available-now",
-                        timeout: float | None = None, job: str = "mean_delay_to_store"):
-    """Keep running truncated means in a key-value store, which replaces an item by its key."""
-    writer = running_mean_delay(messages, keys, measure, names).writeStream.outputMode("update").foreachBatch(
+def running_delay_items(messages: DataFrame) -> DataFrame:
+    """The running mean delays of questions 2.1, 2.2 and 2.4 as items of one store.
+
+    An item is keyed by ``question``, ``airport`` and ``partner``: the carrier in
+    2.1, else the destination. ``average_delay`` is truncated toward zero, and
+    ``flights`` counts the flights seen so far, which only grows.
+    """
+    def item(question: str, partner: str, measure: str):
+        return F.struct(F.lit(question).alias("question"), F.col("origin").alias("airport"),
+                        F.col(partner).alias("partner"), F.col(measure).alias("delay"))
+
+    items = message_flights(messages).select(F.inline(F.array(
+        item("2.1", "carrier", "dep_delay"), item("2.2", "dest", "dep_delay"), item("2.4", "dest", "arr_delay"))))
+    means = items.groupBy("question", "airport", "partner").agg(F.avg("delay").alias("_mean"),
+                                                                 F.count(F.lit(1)).alias("flights"))
+    return means.select("question", "airport", "partner", truncate(F.col("_mean")).alias("average_delay"), "flights")
+
+
+def delays_to_store(spark: SparkSession, messages: DataFrame, client_factory, checkpoint: str,
+                    trigger: str | None = "available-now", timeout: float | None = None):
+    """Keep :func:`running_delay_items` current in a key-value store.
+
+    ``client_factory`` makes a store client in each task (see
+    :func:`~flightlens.sinks.console.write_to_store`). The store replaces an item by
+    its key, so writing a batch again changes nothing.
+    """
+    writer = running_delay_items(messages).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_to_store(batch, client_factory))
-    return run_stream(spark, writer, checkpoint, job, trigger, timeout)
+    return run_stream(spark, writer, checkpoint, "delays_to_store", trigger, timeout)
 
 
 # --- running rankings ------------------------------------------------------------
@@ -117,7 +141,7 @@ def ranking_job(spark: SparkSession, running: DataFrame, rank, table: KeyedTable
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.upsert(batch, batch_id):
-            rank(batch).show(show, truncate=False)
+            to_console(rank(batch), show)
     writer = running.writeStream.outputMode("complete").foreachBatch(_each_batch(handle))
     return run_stream(spark, writer, checkpoint, job, trigger, timeout)
 
@@ -191,6 +215,24 @@ def airport_count_partials(spark: SparkSession, messages: DataFrame, target: str
                          target, checkpoint, "airport_count_partials", trigger, timeout)
 
 
+def status_counts_to_topic(spark: SparkSession, lines: DataFrame, send, checkpoint: str,
+                           trigger: str | None = "10 seconds", timeout: float | None = None):
+    """Count each batch's lines by their third field and send one message for every status.
+
+    ``send(messages, batch_id)`` publishes rows of ``key`` and ``value``. The value is
+    a JSON array such as ``["F",4933]``. The key is the batch id: a batch that is
+    replayed after a failure sends the same keys and values again, which tells
+    readers that they are repeats. Each batch's counts are printed.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = warmups.status_counts(batch)
+        to_console(counts)
+        send(counts.select(F.lit(str(batch_id)).alias("key"), warmups.json_pair("status", "n").alias("value")), batch_id)
+
+    return run_stream(spark, lines.writeStream.foreachBatch(_each_batch(handle)), checkpoint, "status_counts_to_topic",
+                      trigger, timeout)
+
+
 # --- trips ----------------------------------------------------------------------------
 
 _LEG_KEYS = ["kind", "flight_date", "origin", "dest"]
@@ -217,69 +259,61 @@ def _month(date_col):
     return F.date_format(date_col, "yyyy-MM")
 
 
-def _write_by_month(rows: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``rows`` of the legs table."""
-    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.withColumn("month", _month(F.col("flight_date"))).repartition(writers, "month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-
-
-def _legs_as_flights(legs: DataFrame) -> DataFrame:
-    return legs.select("flight_date", "origin", "dest", "carrier", "flight_num", "dep_time", "dep_delay",
-                       "arr_delay")
+def legs_table(spark: SparkSession, root: str) -> PartedTable:
+    """The trip job's own store of the least delayed legs, replaced by month of ``flight_date``."""
+    return PartedTable(spark, root, T.StructType.fromDDL(
+        "kind string, flight_date date, origin string, dest string, delay double, carrier string, flight_num int, "
+        "dep_time int, dep_delay double, arr_delay double, month string"), "month")
 
 
-def refresh_trips(spark: SparkSession, changed: DataFrame, legs_path: str, trips_path: str, staging: str,
-                  batch_id: int) -> None:
+def refresh_trips(changed: DataFrame, legs: PartedTable, table: PartedTable) -> None:
     """Fold changed legs into the legs table and recompute the trips of every affected date.
 
-    The legs table is the job's own store, partitioned by month; the trip
-    table is partitioned by depdate, and only the touched months and dates are
-    read and rewritten. Both are few, so they are named in the filters and
-    prune the scans. The merged legs are staged before they replace their
-    months, so no job overwrites files it reads. Recomputing a date from the
-    legs table is deterministic, so a replayed batch writes the same rows
-    again, and a route whose final airport changed leaves no stale row. A batch
-    without usable legs changes nothing.
+    Only the touched months and dates are read and rewritten. Both are few, so
+    they are named in the filters and prune the scans. Each table changes in one
+    step: after a crash at any point, the replayed batch folds the same legs in
+    again, to the same result, and writes the same trips. A route whose final
+    airport changed leaves no stale row. A batch without usable legs changes
+    nothing.
     """
     depdate = F.when(F.col("kind") == "first", F.col("flight_date")).otherwise(
         F.date_sub("flight_date", trips.GAP_DAYS))
-    touched = changed.select(_month(F.col("flight_date")).alias("month"), depdate.alias("depdate")).distinct().collect()
+    changed = changed.withColumn("month", _month(F.col("flight_date")))
+    touched = changed.select("month", depdate.alias("depdate")).distinct().collect()
     if not touched:
         return
     months = sorted({r["month"] for r in touched})
     depdates = sorted({r["depdate"] for r in touched})
 
-    stored_schema = changed.limit(0).withColumn("month", F.lit("")).schema
-    merged = changed
-    if storage.exists(spark, legs_path):
-        stored = spark.read.schema(stored_schema).parquet(legs_path).where(F.col("month").isin(months))
-        both = stored.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")).unionByName(
-            changed.select(*_LEG_KEYS, F.struct(*_LEG_ORDER).alias("b")))
-        merged = both.groupBy(*_LEG_KEYS).agg(F.min("b").alias("b")).select(
-            *_LEG_KEYS, *[F.col(f"b.{c}").alias(c) for c in _LEG_ORDER])
-    staged = f"{staging.rstrip('/')}/legs-{batch_id}"
-    merged.write.mode("overwrite").parquet(staged)
-    _write_by_month(spark.read.schema(changed.schema).parquet(staged), legs_path)
-    storage.remove_own_folder(spark, staged)
+    keys, best = ["month", *_LEG_KEYS], F.struct(*_LEG_ORDER).alias("best")
+    both = legs.read(months).select(*keys, best).unionByName(changed.select(*keys, best))
+    legs.replace(both.groupBy(*keys).agg(F.min("best").alias("best")).select(*keys, "best.*"), months)
 
     days = sorted({d + timedelta(days=k) for d in depdates for k in (0, trips.GAP_DAYS)})
-    legs = spark.read.schema(stored_schema).parquet(legs_path).where(
-        F.col("month").isin(sorted({f"{d:%Y-%m}" for d in days})) & F.col("flight_date").isin(days))
+    flights = legs.read({f"{d:%Y-%m}" for d in days}).where(F.col("flight_date").isin(days))
     texts = [d.isoformat() for d in depdates]
-    fresh = trips.best_trips(_legs_as_flights(legs)).where(F.col("depdate").isin(texts))
-    write_trip_table(fresh, trips_path, texts)
+    table.replace(trips.best_trips(flights).where(F.col("depdate").isin(texts)), texts)
 
 
 def best_trip_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                    trigger: str | None = "available-now",
-                    timeout: float | None = None) -> DataFrame:
-    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches."""
-    legs_path, trips_path, staging = f"{target}/legs", f"{target}/trips", f"{target}/staging"
-    writer = running_best_legs(messages).writeStream.outputMode("update").foreachBatch(_each_batch(
-        lambda batch, batch_id: refresh_trips(spark, batch, legs_path, trips_path, staging, batch_id)))
+                    trigger: str | None = "available-now", timeout: float | None = None,
+                    upkeep_every: int = 20, keep_seconds: float = 3600) -> DataFrame:
+    """Keep the best trip per (route, depdate) current as flights arrive, matching legs across batches.
+
+    Every ``upkeep_every`` batches, small writes are merged and what was replaced
+    more than ``keep_seconds`` ago is removed, so the number of folders stays
+    bounded however long the job runs.
+    """
+    legs, table = legs_table(spark, f"{target}/legs"), trip_table(spark, f"{target}/trips")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_trips(batch, legs, table)
+        if (batch_id + 1) % upkeep_every == 0:
+            legs.upkeep(keep_seconds), table.upkeep(keep_seconds)
+
+    writer = running_best_legs(messages).writeStream.outputMode("update").foreachBatch(_each_batch(refresh))
     run_stream(spark, writer, checkpoint, "best_trip_table", trigger, timeout)
-    return read_trip_table(spark, trips_path)
+    return table.read()
 
 
 # --- landing folder -----------------------------------------------------------------

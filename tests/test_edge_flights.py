@@ -125,3 +125,32 @@ def test_completed_flights_keep_null_flags(spark):
 def test_repeated_rows_count_copies_with_nulls(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "x"), (2, "y")], "a int, b string")
     assert rows(cleaning.repeated_rows(df), "a", "b", "copies") == [(1, None, 3)]
+
+
+def test_partials_of_one_batch_count_unless_they_repeat_exactly(spark):
+    partials = spark.createDataFrame([(7, 1, "1", 5.0, 2), (7, 1, "1", 5.0, 2), (7, 1, "1", 9.0, 3), (8, 1, "1", 5.0, 2)],
+                                     "batch_id long, airline_id int, airline_key string, delay_sum double, delay_count long")
+    assert rows(metrics.merge_delay_totals(partials), "airline_id", "delay_sum", "delay_count") == [(1, 19.0, 7)]
+
+
+def test_carriers_ranked_within_each_route(spark):
+    flights = [("A", "B", f"C{k:02}", float(k % 6)) for k in range(12)] * 2 + [("B", "A", "", -1.0), ("B", "A", "X", None)]
+    flights = spark.createDataFrame(flights, "origin string, dest string, carrier string, arr_delay double")
+    got = rows(metrics.route_carrier_ranking(flights), "origin", "rank", "carrier", "mean_delay", "flights")
+    best = sorted(((k % 6, f"C{k:02}") for k in range(12)))[:10]
+    assert got == [("A", n + 1, carrier, delay, 2) for n, (delay, carrier) in enumerate(best)] + [("B", 1, "", -1.0, 1)]
+
+
+def test_scorecard_compares_with_the_same_month_a_year_before(spark):
+    flights = spark.createDataFrame(
+        [(airline, f"{month}-05", True, None, delay) for airline, month, delay in (
+            (1, "2005-03", 4.0), (1, "2005-04", 9.0), (1, "2006-03", 6.0), (1, "2007-04", 1.0), (None, "2005-12", 2.0),
+            (None, "2006-12", None))],
+        "airline_id int, day string, cancelled boolean, diverted boolean, arr_delay double").selectExpr(
+            "*", "CAST(day AS DATE) AS flight_date")
+    airlines = spark.createDataFrame([(1, "Made-up Air")], "airline_id int, airline_name string")
+    got = metrics.airline_monthly_scorecard(flights, airlines).collect()
+    assert {(r["airline_name"], r["year"], r["month"]): (r["mean_delay"], r["previous_mean_delay"]) for r in got} == {
+        ("Made-up Air", 2005, 3): (4.0, None), ("Made-up Air", 2005, 4): (9.0, None), ("Made-up Air", 2006, 3): (6.0, 4.0),
+        ("Made-up Air", 2007, 4): (1.0, None), (None, 2005, 12): (2.0, None), (None, 2006, 12): (None, 2.0)}
+    assert {(r["cancelled"], r["diverted"]) for r in got} == {(1, 0)}

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.csvfields import split_csv
 from flightlens.operators import ingest
-from flightlens.schema import MESSAGE_SCHEMA
+from flightlens.plans import landing_jobs
+from flightlens.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from flightlens.sinks import landed
 from flightlens.sources.landing import read_landing_lines
 from flightlens.sources.tables import landed_lines
 from flights_fixture import lines_frame
@@ -31,7 +33,7 @@ def test_statuses_and_reasons(spark):
         "2008-02-28,AAA,800,,HUB,1000,10,4,1,PA,100,2008",
         "2008-02-28,AAA,800,5,HUB,1000,10,4,1,PA,100",
         GOOD + ",0",
-        "1/26/1988,LAS,35,16,ORD,546,20,2,19977,UA,500,1988",
+        "3/17/2006,QQA,45,12,QQB,610,18,5,4711,XA,711,2006",
         "2007-02-30,AAA,800,5,HUB,1000,10,4,1,PA,100,2007",
         "2008-02-28,AAA,800,nan,HUB,1000,10,4,1,PA,100,2008",
         "2008-02-28,AAA,800,5,HUB,1000,NA,4,1,PA,100,2008",
@@ -58,7 +60,7 @@ def test_statuses_and_reasons(spark):
 
 def test_accepted_forms(spark):
     rows = [
-        "1988-1-6,LAS,0035,16.00,ORD,546,20,2,19977.0,UA,500,1988",
+        "2006-3-7,QQA,0045,12.00,QQB,610,18,2,4711.0,XA,711,2006",
         '2005-01-04,"IHH",35.00,-5,OQN,2301,-32,2,20243,"VS",65,2005 \r',
         "2005-01-04,,1842,-5,,2301,-32,2,20243,,65,2005",
         '2005-01-04,ABC,1842,-5,DEF,2301,-32,2,20243,"U,A",65,2005',
@@ -66,19 +68,19 @@ def test_accepted_forms(spark):
     got = classify(spark, rows)
     assert all(r["line_status"] == "valid" for r in got.values())
     first = got[1]
-    assert first["flight_date"] == datetime.date(1988, 1, 6)
-    assert (first["dep_time"], first["dep_delay"], first["airline_id"]) == (35, 16.0, 19977)
+    assert first["flight_date"] == datetime.date(2006, 3, 7)
+    assert (first["dep_time"], first["dep_delay"], first["airline_id"]) == (45, 12.0, 4711)
     assert (got[2]["origin"], got[2]["carrier"], got[2]["dep_time"], got[2]["year"]) == ("IHH", "VS", 35, 2005)
     assert (got[3]["origin"], got[3]["dest"], got[3]["carrier"]) == ("", "", "")
     assert got[4]["carrier"] == "U,A"
 
 
 def test_us_dates_only_when_asked(spark):
-    row = ["1/26/1988,LAS,35,16,ORD,546,20,2,19977,UA,500,1988"]
+    row = ["3/17/2006,QQA,45,12,QQB,610,18,5,4711,XA,711,2006"]
     assert classify(spark, row)[1]["line_status"] == "invalid"
     us = classify(spark, row, ("yyyy-M-d", "M/d/yyyy"))[1]
-    assert us["line_status"] == "valid" and us["flight_date"] == datetime.date(1988, 1, 26)
-    assert classify(spark, ["2/30/1988,LAS,35,16,ORD,546,20,2,19977,UA,500,1988"],
+    assert us["line_status"] == "valid" and us["flight_date"] == datetime.date(2006, 3, 17)
+    assert classify(spark, ["2/30/2006,QQA,45,12,QQB,610,18,5,4711,XA,711,2006"],
                     ("yyyy-M-d", "M/d/yyyy"))[1]["line_status"] == "invalid"
 
 
@@ -219,3 +221,25 @@ def test_generated_parse_is_small_enough_to_compile(spark, small_dir, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("rows", [[], ["", "  "], ["made-up junk"]], ids=["nothing", "blank", "junk"])
+def test_landing_without_flights_gives_typed_tables(spark, scratch, rows):
+    lines = spark.createDataFrame([("a.csv", n, x) for n, x in enumerate(rows, 1)], LINE_SCHEMA)
+    root = landing_jobs.land_flight_files(spark, lines, f"{scratch}/landed")
+    flights = landed.read_flights(spark, root, ("file_name", "line_no"))
+    assert flights.count() == 0 and dict(flights.dtypes)["year"] == "int"
+    assert landed.read_quarantine(spark, root, ("file_name", "line_no")).count() == rows.count("made-up junk")
+
+
+def test_history_counts_copies_per_feed(spark, scratch):
+    # made-up flights: the second feed writes the same numbers in another way
+    one, other = "2008-02-28,AAA,800,5,HUB,1000,0,4,1,PA,100,2008", "2008-02-28,aaa,800,5,HUB,1000,0,4,1,PA,100,2008"
+    lines = spark.createDataFrame([("a.csv", 1, one), ("a.csv", 2, one), ("b.csv", 1, other), ("b.csv", 2, "junk")], LINE_SCHEMA)
+    sent = [one.replace("800,5", "0800,5.0").replace("1000,0", "1000,-0") + "\n" + one, "", "junk"]
+    messages = spark.createDataFrame([("t", 0, k, None, None, x.encode()) for k, x in enumerate(sent)], MESSAGE_SCHEMA)
+    for _ in range(2):  # a rerun replaces
+        found = landing_jobs.write_flight_history(spark, lines, messages, f"{scratch}/history")
+        assert sorted((r["origin"], r["file_copies"], r["message_copies"]) for r in found.collect()) == [
+            ("AAA", 2, 2), ("aaa", 1, 0)]
+    assert landed.read_quarantine(spark, f"{scratch}/history/messages", ("offset",), "line").count() == 1

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import heavy_hitters, metrics, warmups
 from flightlens.plans import flight_metrics, flight_trips, landing_jobs
+from flightlens.sinks import topic
+from flightlens.sinks.console import to_console
 from flightlens.sinks.text_batches import csv_lines, save_text_batch
-from flightlens.sinks.trip_table import merge_best, merge_into_trip_table, read_trip_table, write_trip_table
 
 
 def plan_text(df) -> str:
@@ -91,33 +92,6 @@ def test_word_counts_keep_empty_pieces(spark):
     assert got == [("", 3), ("a", 2), ("b\tc", 1)]
 
 
-def test_merge_best_replaces_only_strictly_better(spark, scratch):
-    schema = "route string, depdate string, flight_xy string, xy_delay long, flight_yz string, yz_delay long, total_delay long"
-    old = spark.createDataFrame([
-        ("A-B-C", "2008-01-01", "XX1.0", 5, "YY2.0", 5, None),
-        ("A-B-D", "2008-01-01", "XX1", 1, "YY2", 1, 2),
-        ("A-B-E", "2008-01-02", "XX1", 0, "YY2", 0, 0),
-    ], schema)
-    new = spark.createDataFrame([
-        ("A-B-C", "2008-01-01", "XX7", 4, "YY8", 5, 9),
-        ("A-B-D", "2008-01-01", "XX7", 1, "YY8", 1, 2),
-        ("A-B-F", "2008-01-01", "XX9", 1, "YY9", 1, 2),
-    ], schema)
-    path = os.path.join(scratch, "trips")
-    write_trip_table(old, path)
-    merge_into_trip_table(spark, new, path, os.path.join(scratch, "staging"))
-    once = sorted(tuple(r) for r in read_trip_table(spark, path).collect())
-    assert once == [
-        ("A-B-C", "2008-01-01", "XX7", 4, "YY8", 5, 9),
-        ("A-B-D", "2008-01-01", "XX1", 1, "YY2", 1, 2),
-        ("A-B-E", "2008-01-02", "XX1", 0, "YY2", 0, 0),
-        ("A-B-F", "2008-01-01", "XX9", 1, "YY9", 1, 2),
-    ]
-    merge_into_trip_table(spark, new, path, os.path.join(scratch, "staging"))
-    assert sorted(tuple(r) for r in read_trip_table(spark, path).collect()) == once
-    assert merge_best(old, old).where(F.col("total_delay").isNull()).count() == 0
-
-
 def test_write_to_store_replaces_by_key(spark, scratch):
     from flightlens.sinks.console import write_to_store
     folder = os.path.join(scratch, "store")
@@ -139,10 +113,29 @@ def test_write_to_store_replaces_by_key(spark, scratch):
     assert sorted(os.listdir(folder)) == ["AAA.txt", "BBB.txt", "CCC.txt"]
 
 
-def test_spread_only_when_fewer_partitions_than_cores(spark):
-    from flightlens.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many) is many
+def test_lines_are_spread_only_on_request(spark, small_dir):
+    from flightlens.sources.tables import PARSE_TASKS, landed_lines
+    assert "Exchange" not in plan_text(landed_lines(spark, small_dir))
+    spark.conf.set(PARSE_TASKS, "5")
+    try:
+        assert landed_lines(spark, small_dir).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(PARSE_TASKS)
+
+
+def test_ranking_is_printed(spark, capsys):
+    to_console(spark.range(5), 2)
+    assert "|0  |" in (printed := capsys.readouterr().out) and "|2  |" not in printed
+
+
+def test_every_line_of_a_folder_is_published(spark, scratch, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topic, "publish", lambda messages, *where: sent.append((messages.collect(), where)))
+    for name, text in (("a.csv", b"one\r\n\ntwo\n"), ("b.csv", b"three"), ("c.txt", b"not a CSV file")):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(text)
+    topic.publish_files(spark, scratch, "broker:9092", "flights", options={"kafka.security.protocol": "SSL"})
+    (rows, where), = sent
+    assert where == ("broker:9092", "flights", {"kafka.security.protocol": "SSL"})
+    assert sorted(bytes(r["value"]) for r in rows) == [b"", b"one\r", b"three", b"two"]
+    assert {r["key"] for r in rows} == {None}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.operators import metrics, trips
 from flightlens.schema import MESSAGE_SCHEMA
 from flightlens.sinks import landed
+from flightlens.sinks.item_folder import ItemFolder, read_items
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming import jobs, live
@@ -224,16 +226,57 @@ def test_time_limit_ends_a_draining_stream(spark, scratch):
     assert len(done) < 4
 
 
-def test_live_job_reads_the_topic(spark, scratch, monkeypatch):
-    topic = Topic(spark, os.path.join(scratch, "topic"))
-    topic.send(*EDGE_ROWS)
-    asked = []
-    monkeypatch.setattr(live, "read_topic", lambda spark, servers, name: asked.append((servers, name)) or topic.stream())
+def test_live_jobs_read_the_topic(spark, scratch, monkeypatch):
+    flights = Topic(spark, os.path.join(scratch, "topic"))
+    flights.send(*EDGE_ROWS)
+    asked, sent = [], []
+    monkeypatch.setattr(live, "read_topic", lambda spark, *how: asked.append(how) or flights.stream())
+    monkeypatch.setattr(live.topic, "publish", lambda messages, *how: sent.append((messages.collect(), how)))
     target = os.path.join(scratch, "t")
-    live.main(["airport_traffic", "--servers", "broker:9092", "--topic", "flights", "--target", target,
-               "--checkpoint", os.path.join(scratch, "c"), "--trigger", "available-now"])
-    assert asked == [("broker:9092", "flights")]
+    where = ["--servers", "broker:9092", "--topic", "flights", "--trigger", "available-now"]
+    live.main(["airport_traffic", *where, "--target", target, "--checkpoint", os.path.join(scratch, "c"),
+               "--starting", "latest", "--option", "kafka.security.protocol=SSL"])
+    assert asked == [("broker:9092", "flights", "latest", {"kafka.security.protocol": "SSL"})]
     assert KeyedTable(spark, target, ["airport"]).read().agg(F.sum("flights")).first()[0] > 0
+    live.main(["status_counts", *where, "--target", "counts", "--checkpoint", os.path.join(scratch, "sc")])
+    (rows, how), = sent
+    assert how == ("broker:9092", "counts", {}) and ("0", '["800",1]') in {tuple(r) for r in rows}
+    with pytest.raises(SystemExit):
+        live.main(["delays_to_store", *where, "--checkpoint", "unused"])
+
+
+def test_delay_items_after_restart_and_replay(spark, scratch):
+    topic = Topic(spark, os.path.join(scratch, "topic"))
+    folder, checkpoint = os.path.join(scratch, "items"), os.path.join(scratch, "c")
+    for rows in (EDGE_ROWS[:5], EDGE_ROWS[5:7], EDGE_ROWS[7:]):
+        topic.send(*rows)
+        jobs.delays_to_store(spark, topic.stream(), partial(ItemFolder, folder), checkpoint)
+        _forget_last_commit(checkpoint)
+    jobs.delays_to_store(spark, topic.stream(), partial(ItemFolder, "file:" + folder), checkpoint)
+    keys = ["question", "airport", "partner"]
+    items = read_items(spark, folder, "question string, airport string, partner string, average_delay long, flights long",
+                       keys, "flights")
+    flights = flights_from_rows(spark)
+    expected = [(question, *row) for question, means in (
+        ("2.1", metrics.airport_carrier_delay(flights)), ("2.2", metrics.route_departure_delay(flights)),
+        ("2.4", metrics.route_arrival_delay(flights))) for row in means.collect()]
+    assert table_rows(items, *keys, "average_delay") == sorted(expected)
+
+
+def test_status_messages_sum_to_the_counts(spark, scratch):
+    topic, sent = Topic(spark, os.path.join(scratch, "topic")), []
+    topic.send("1,7,F", "2,7,O", "3,7")
+    topic.send("4,8,F", "5,8,F")
+    lines = topic.stream().selectExpr("CAST(value AS STRING) AS value")
+
+    def run():
+        jobs.status_counts_to_topic(spark, lines, lambda messages, batch_id: sent.extend(
+            (r["key"], r["value"]) for r in messages.collect()), os.path.join(scratch, "c"), "available-now")
+    run()
+    assert sorted(sent) == [("0", '["F",1]'), ("0", '["O",1]'), ("0", "[null,1]"), ("1", '["F",2]')]
+    _forget_last_commit(os.path.join(scratch, "c"))
+    run()
+    assert len(sent) == 5 and len(set(sent)) == 4  # the repeat is recognisable by its key
 
 
 def test_topic_ingestion_resumes_without_loss_or_repeat(spark, scratch):
