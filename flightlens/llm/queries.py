@@ -7,6 +7,7 @@ per document, which are easy to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import (
-    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, toxicity, wavelet)
+    chat, decontamination, embeddings, language, licenses, minhash, negatives, packing, repeated_passages, sharding,
+    toxicity, vector_codes, wavelet)
+from flightlens.llm.tables import WorkTables
 from flightlens.sources.tables import read_table
 
 
@@ -101,3 +104,27 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings that point nearly the same way, of which one each is kept."""
     return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from two thirds of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+    predicted = language.predict(documents, language.fit(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, with their errors, those summed over each label, and a digest of the codebooks."""
+    found, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    found = WorkTables(spark, "compressed-vectors").keep("codes", found)
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    totals = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return found.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector by id."""
+    return negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
