@@ -75,14 +75,14 @@ def _compare(size: int, rotation: np.ndarray, threshold: float):
         rest = np.linalg.norm(turned[:, LEADING:], axis=1)
         bound = np.column_stack([turned[:, :LEADING], rest]).astype(np.float32)
         one, other = [], []
-        sides = [np.flatnonzero(block == x) for x in np.unique(block)]
-        left, right = sides[0], sides[-1]
+        low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         for a in range(0, len(left), TILE):
-            for b in range(a if len(sides) == 1 else 0, len(right), TILE):
+            for b in range(a if low == high else 0, len(right), TILE):
                 rows, columns = left[a:a + TILE], right[b:b + TILE]
                 i, j = np.nonzero(bound[rows] @ bound[columns].T >= threshold - 1e-5)
                 i, j = rows[i], columns[j]
-                if len(sides) == 1:
+                if low == high:
                     i, j = i[i < j], j[i < j]
                 for k in range(0, len(i), 1 << 16):
                     p, q = i[k:k + (1 << 16)], j[k:k + (1 << 16)]

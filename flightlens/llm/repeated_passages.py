@@ -6,8 +6,9 @@ equal windows have equal anchors wherever they stand. Neighbouring windows with
 one anchor form a segment. Only anchors that occur more than once matter, and
 only their different segments need a closer look: shard by shard, a suffix
 array of the segments is refined until equal ranks mean a common prefix of a
-whole passage. A long list of segments with one anchor spans several shards,
-and later ones are looked up in the earlier ones by binary search.
+whole passage. Segments of one anchor that span several shards are looked up in the
+earlier ones by binary search. An anchor's segments are dealt over blocks of
+bounded size, and what is new in each block is then compared between them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ PASSAGE = 100
 ANCHOR = 32
 #: Bytes of segments in one suffix array.
 SHARD_BYTES = 2 << 20
-#: Anchors with more different segments are compared by the hashes of single windows instead.
-MOST_SEGMENTS = 50_000
+#: About this many different segments of an anchor make a block, which one task compares.
+BLOCK_SEGMENTS = 8192
 
 _PLACE_BITS = 30
 
@@ -102,34 +104,42 @@ def window_ranks(data: np.ndarray, size: int = PASSAGE) -> np.ndarray:
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that stand in an earlier segment of the same anchor; segments come by anchor and place."""
-    seen_anchor, seen = None, np.empty(0, f"S{PASSAGE}")
+    """Windows that stand in an earlier segment of the same block; segments come by anchor, block and place.
+
+    Where an anchor has several blocks, the other windows follow with their bytes.
+    """
+    seen_block, seen = None, np.empty(0, f"S{PASSAGE}")
     for shard, data, offsets in texts.slices(batches, "bytes", SHARD_BYTES):
-        anchor = shard.column("anchor").to_numpy()
+        anchor, block, blocks = (shard.column(x).to_numpy() for x in ("anchor", "block", "blocks"))
+        of = np.append(0, np.cumsum((anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])))
         length = np.diff(offsets)
         count = length - PASSAGE + 1
         segment = np.repeat(np.arange(len(shard)), count)
         inner = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
         place = offsets[:-1][segment] + inner
-        # equal windows have equal anchors; the first of each rank stands earliest
-        rank = window_ranks(data)[place]
-        first = np.zeros(len(data) + 1, np.int64)
-        first[rank[::-1]] = np.arange(len(place))[::-1]  # the last one written is the earliest
-        again = first[rank] != np.arange(len(place))
+        # equal windows have equal anchors, and among those of one block the first of each rank stands earliest
+        rank = window_ranks(data)[place] * len(shard) + of[segment]
+        first = np.unique(rank, return_index=True)[1]
+        again = np.ones(len(place), bool)
+        again[first] = False
         views = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
         words = lambda at: np.ascontiguousarray(views[place[at]]).view(f"S{PASSAGE}").ravel()
-        if anchor[0] == seen_anchor:
-            same = np.flatnonzero((anchor[segment] == seen_anchor) & ~again)
+        if (anchor[0], block[0]) == seen_block:
+            same = np.flatnonzero((of[segment] == 0) & ~again)
             found = np.searchsorted(seen, words(same))
             again[same] = seen[np.minimum(found, len(seen) - 1)] == words(same)
-        new = words(np.flatnonzero((anchor[segment] == anchor[-1]) & ~again))
-        seen = np.sort(np.concatenate([seen, new]) if anchor[-1] == seen_anchor else new)
-        seen_anchor = anchor[-1]
-
-        told = np.flatnonzero(again)
+        new = words(np.flatnonzero((of[segment] == of[-1]) & ~again))
+        last = anchor[-1], block[-1]
+        seen = np.sort(np.concatenate([seen, new]) if last == seen_block else new)
+        seen_block = last
+
+        told = np.flatnonzero(again | (blocks[segment] > 1))
+        window = pa.FixedSizeBinaryArray.from_buffers(
+            pa.binary(PASSAGE), len(told), [None, pa.py_buffer(np.ascontiguousarray(views[place[told]]))])
         yield pa.RecordBatch.from_arrays([
             shard.column("doc").take(pa.array(segment[told])),
-            pa.array((shard.column("start").to_numpy()[segment[told]] + inner[told]).astype(np.int32))], ["doc", "start"])
+            pa.array((shard.column("start").to_numpy()[segment[told]] + inner[told]).astype(np.int32)),
+            pc.if_else(pa.array(again[told]), None, window.cast(pa.binary()))], ["doc", "start", "window"])
 
 
 def _later(rows: DataFrame, *keys: str) -> DataFrame:
@@ -154,18 +164,16 @@ def repeated_spans(documents: DataFrame, work: WorkTables) -> DataFrame:
             "doc", "start", (F.col("start") + F.col("windows") + PASSAGE - 1).alias("end"))
 
     different = marked.where("not later")
-    sizes = different.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1")
+    sizes = different.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1").select(
+        "anchor", F.expr(f"segments div {BLOCK_SEGMENTS} + 1").alias("blocks"))
     cut = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + PASSAGE - 1)
-    different = work.keep("different", different.join(sizes, "anchor").join(
-        documents.withColumnRenamed("doc_id", "doc"), "doc").select("anchor", "segments", "doc", "start", cut.alias("bytes")))
-    few = different.where(F.col("segments") <= MOST_SEGMENTS).select("anchor", "doc", "start", "bytes")
-    windows = few.repartition("anchor").sortWithinPartitions("anchor", "doc", "start").mapInArrow(
-        _repeated_windows, "doc long, start int")
-    single = different.where(F.col("segments") > MOST_SEGMENTS).select(
-        "doc", "start", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - PASSAGE)).alias("k"), "bytes").select(
-            "doc", (F.col("start") + F.col("k")).alias("start"),
-            F.sha2(F.substring("bytes", F.col("k") + 1, F.lit(PASSAGE)), 256).alias("window"))
-    windows = windows.union(_later(single, "window").where("later").select("doc", "start"))
+    different = different.join(sizes, "anchor").join(documents.withColumnRenamed("doc_id", "doc"), "doc").select(
+        "anchor", F.pmod(F.xxhash64("doc", "start"), F.col("blocks")).alias("block"), "blocks", "doc", "start",
+        cut.alias("bytes"))
+    windows = work.keep("windows", different.repartition("anchor", "block").sortWithinPartitions(
+        "anchor", "block", "doc", "start").mapInArrow(_repeated_windows, "doc long, start int, window binary"))
+    between = _later(windows.where("window is not null"), "window").where("later")
+    windows = windows.where("window is null").select("doc", "start").union(between.select("doc", "start"))
     spans = spans.union(windows.select("doc", "start", (F.col("start") + PASSAGE).alias("end")))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 

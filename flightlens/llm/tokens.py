@@ -37,7 +37,8 @@ class Encoder:
         # tasks fill the cores already, so the library's own threads only add work
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.control = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # words are ordinary text; see `encode` for control strings
         self.zero, = self.tokenizer.encode("0", add_special_tokens=False).ids
         self._forget()
 
@@ -46,7 +47,31 @@ class Encoder:
         self.first, self.count = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the ``len + 1`` places where each text's ids begin."""
+        """The ids of all texts in a row, and the ``len + 1`` places where each text's ids begin.
+
+        Control strings of the vocabulary, such as ``<|endoftext|>``, get their own ids.
+        """
+        ids, begin = self._encode_words(data, offsets)
+        whole = data.tobytes()
+        marked = set()
+        for string in self.control:
+            at = whole.find(string)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                marked.add(text)
+                at = whole.find(string, max(at + 1, int(offsets[text + 1]) - len(string) + 1))
+        if not marked:
+            return ids, begin
+        # the library encodes the few texts with control strings as a whole
+        each = [ids[a:b] for a, b in zip(begin[:-1], begin[1:])]
+        self.tokenizer.encode_special_tokens = False
+        for text in marked:
+            read = whole[offsets[text]:offsets[text + 1]].decode("utf-8", "replace")
+            each[text] = np.array(self.tokenizer.encode(read, add_special_tokens=False).ids, np.uint32)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = texts.LOWER[data]
         kinds = _KINDS[data]
         cut = np.ones(len(data) + 1, bool)

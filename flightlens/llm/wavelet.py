@@ -22,11 +22,12 @@ from flightlens.llm.tokens import encoder
 
 #: Documents are added to a shard until it has this many ids.
 SHARD_IDS = 1 << 20
-#: About this many documents are sorted together.
-DOCUMENTS_PER_RANGE = 8192
+#: Rows hold megabytes, so files are written, and later read, in pieces of a few rows.
+PIECES = {"parquet.block.size": 4 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 _BLOCK = 512
 
-SHARD_SCHEMA = ("range int, part int, n_ids long, bits int, doc_ids array<long>, doc_ends array<long>, "
+#: ``shard`` names a shard by its first document and its number in its task.
+SHARD_SCHEMA = ("shard string, part int, n_ids long, bits int, doc_ids array<long>, doc_ends array<long>, "
                 "planes array<binary>, ones array<binary>")
 
 
@@ -121,59 +122,42 @@ def write_tokens(documents: DataFrame, path: str, definition: str, end_id: int)
     Each row of the written Parquet files is one shard with its documents' ids,
     the ends of their tokens and the planes of its wavelet matrix. A null text
     counts as empty; rows without a ``doc_id`` come first, and rows that share
-    one go by their tokens.
+    one go by their texts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = encoder(shared.value).encode
-        for batch, data, offsets in texts.slices(batches):
-            ids, begin = encoded(data, offsets)
-            rows = [np.append(ids[a:b], np.uint32(end_id)).astype("<u4").tobytes() for a, b in zip(begin[:-1], begin[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("range"), pa.array(rows, pa.binary())],
-                                             ["doc_id", "range", "ids"])
-
     bits = max(end_id, encoder(definition).tokenizer.get_vocab_size() - 1).bit_length()
+    kind = np.uint16 if bits <= 16 else np.uint32
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, part, docs, held, size = None, 0, [], [], 0
+        encoded = encoder(shared.value).encode
+        part, docs, ends, held = 0, [], [], []
 
         def shard():
-            ids = np.concatenate(held)
-            matrix = WaveletMatrix.build(ids.astype(np.uint16) if bits <= 16 else ids, bits)
-            row = {"range": at, "part": part, "n_ids": size, "bits": bits, "doc_ids": docs,
-                   "doc_ends": np.cumsum([len(x) for x in held]), "planes": [x.tobytes() for x in matrix.planes],
+            matrix = WaveletMatrix.build(np.concatenate(held), bits)
+            row = {"shard": f"{docs[0]}-{part}", "part": part, "n_ids": ends[-1], "bits": bits, "doc_ids": docs,
+                   "doc_ends": ends, "planes": [x.tobytes() for x in matrix.planes],
                    "ones": [x.tobytes() for x in matrix.ones]}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("range", pa.int32()), ("part", pa.int32()), ("n_ids", pa.int64()), ("bits", pa.int32()),
+                ("shard", pa.string()), ("part", pa.int32()), ("n_ids", pa.int64()), ("bits", pa.int32()),
                 ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())),
                 ("planes", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary()))]))
 
-        for batch in batches:
-            for doc, where, ids in zip(batch.column("doc_id").to_pylist(), batch.column("range").to_pylist(),
-                                       batch.column("ids")):
-                if held and (where != at or size >= SHARD_IDS):
-                    yield shard()
-                    part, docs, held, size = part + 1 if where == at else 0, [], [], 0
-                at = where
-                docs.append(doc)
-                # a copy, so that the batch can go
-                held.append(np.frombuffer(ids.as_buffer(), np.uint32).astype(np.uint16 if bits <= 16 else np.uint32))
-                size += len(held[-1])
-        if held:
+        for batch, data, offsets in texts.slices(batches):
+            ids, begin = encoded(data, offsets)
+            lengths = np.diff(begin) + 1
+            held.append(np.insert(ids, begin[1:], end_id).astype(kind))
+            ends.extend(((ends[-1] if ends else 0) + np.cumsum(lengths)).tolist())
+            docs.extend(batch.column("doc_id").to_pylist())
+            if ends[-1] >= SHARD_IDS:
+                yield shard()
+                part, docs, ends, held = part + 1, [], [], []
+        if docs:
             yield shard()
 
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = documents.count()
-    ranges = rows // DOCUMENTS_PER_RANGE + 1
-    cuts = documents.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges)).first()[0]
-    cuts = F.array(*(F.lit(x) for x in sorted(set(cuts or [])))).cast("array<long>")
-    # the position of a document's range only depends on its id
-    placed = documents.withColumn("range", F.coalesce(
-        F.size(F.filter(cuts, lambda x: x < F.col("doc_id"))), F.lit(0)).cast("int"))
-    encoded = placed.mapInArrow(encode, "doc_id long, range int, ids binary")
-    (encoded.repartition(ranges, "range").sortWithinPartitions("range", "doc_id", "ids")
-     .mapInArrow(shards, SHARD_SCHEMA).write.parquet(path))
+    # a range holds all rows of a doc_id; adaptive execution joins small ranges
+    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(
+        "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(shards, SHARD_SCHEMA).write.options(**PIECES).parquet(path)
 
 
 def read_tokens(shards: DataFrame) -> DataFrame:
@@ -184,23 +168,25 @@ def read_tokens(shards: DataFrame) -> DataFrame:
     """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = WaveletMatrix(row["n_ids"], row["planes"], row["ones"]).ids().astype("<u4")
-                ends = np.array(row["doc_ends"])
+            for k in range(len(batch)):
+                # one shard at a time, its planes read where they lie
+                size, planes, ones, ends = (batch.column(x)[k] for x in ("n_ids", "planes", "ones", "doc_ends"))
+                ids = WaveletMatrix(size.as_py(), *([x.as_buffer() for x in held] for held in (planes, ones))).ids()
+                ends = ends.values.to_numpy()
                 begin = np.append(0, ends[:-1])
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin, ends)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[x]] * len(ends), pa.int32()) for x in ("range", "part")] +
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(begin), pa.array(ends - begin),
-                     pa.array(sums, pa.int64())], ["range", "part", "doc_id", "inside", "n_tokens", "ids_crc32"])
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(begin, ends)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([batch.column("shard")[k].as_py()] * len(ends)), batch.column("doc_ids")[k].values,
+                    pa.array(begin), pa.array(ends - begin), pa.array(sums, pa.int64())],
+                    ["shard", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     # one narrow row for each shard
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("range", "part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    before = Window.orderBy(F.col("doc_ids")[0].asc_nulls_first(), "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
     # only the digests are joined, never the planes
-    found = shards.mapInArrow(
-        documents, "range int, part int, doc_id long, inside long, n_tokens long, ids_crc32 long")
-    return found.join(starts, ["range", "part"]).select(
+    found = shards.select("shard", "n_ids", "doc_ids", "doc_ends", "planes", "ones").mapInArrow(
+        documents, "shard string, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(starts, "shard").select(
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 

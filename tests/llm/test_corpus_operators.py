@@ -28,7 +28,7 @@ def prose(n):
 BASE = prose(80)
 TEXTS = [None, "", "   ", "one two", "One TWO", BASE, BASE, BASE + " more", BASE.replace("w1", "x1", 1), prose(50),
          f"{prose(9)} {PASSAGE}, {prose(4)}", f"{PASSAGE} {prose(9)} {PASSAGE}", "é" * 150, "é" * 160, prose(3000),
-         "Released under the MIT License. Apache License, Version 2.0", "<|endoftext|> ... 2024"]
+         "Released under the MIT License. Apache License, Version 2.0", "<|endoftext|> ... 2024", "a<|startoftext|>b <|ENDOFTEXT|> <|endoftext", "|> plain <|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,6 @@ def test_packing_round_trip(documents, definition):
     pieces = packing.pack(packing.token_pieces(documents, definition, end_id=1)).collect()
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     for k, text in enumerate(TEXTS):
         own = sorted((p for p in pieces if p.doc_id == k), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
@@ -111,7 +110,7 @@ def test_repeated_passages(documents):
 
 def test_many_segments_of_one_anchor(documents, monkeypatch):
     expected = by_id(repeated_passages.remove_repeated_passages(documents))
-    monkeypatch.setattr(repeated_passages, "MOST_SEGMENTS", 1)
+    monkeypatch.setattr(repeated_passages, "BLOCK_SEGMENTS", 1)
     assert by_id(repeated_passages.remove_repeated_passages(documents)) == expected
 
 
@@ -139,7 +138,7 @@ def test_best_fit_takes_the_tightest_shard():
     assert placed == {"a": 0, "b": 1, "d": 1, "c": 0}
 
 
-def test_near_vectors(spark):
+def test_near_vectors(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(60, 24))
     rows[30:40] = rows[:10] + rng.normal(size=(10, 24)) * 0.3
@@ -151,6 +150,10 @@ def test_near_vectors(spark):
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     assert [found[k].n_links for k in range(60)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
     assert found[40].component_id == 0 and not found[40].kept
+    # so many blocks that some are empty
+    monkeypatch.setattr(embeddings, "BLOCK_BYTES", 1 << 10)
+    again = embeddings.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, links string"))
+    assert by_id(again, "vec_id") == found
     assert all(found[k].n_links == 0 and found[k].kept for k in (90, 91, 92, 93))
 
 
@@ -197,7 +200,6 @@ def test_chat_layouts(spark):
 def test_token_files_round_trip(documents, definition):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     found, start = by_id(wavelet.written_tokens(documents, definition, end_id=2)), 0
     for k, text in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
