@@ -8,7 +8,7 @@ columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.decontamination import contamination
@@ -21,24 +21,40 @@ from flightlens.llm.toxicity import fit, held_out, score
 from flightlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't among those of ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _key() -> Column:
+    """Tells rows apart by id and text, also where ids are null or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` isn't among the ``doc_id`` values of ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(keys, key == F.col("_rejected"), "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; each row is judged by its own text."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
-    return _without(docs, score(docs, fit(docs, labels)).where(F.col("score") >= TOXIC_FROM))
+    return _without(docs, score(_keyed(docs), fit(docs, labels)).where(F.col("score") >= TOXIC_FROM), _key())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all that have none."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near copies, and all that have none.
+
+    Rows that share a ``doc_id`` stay or go together, and those without one stay.
+    """
+    return _without(docs, near_duplicates(docs).where("not kept"), F.col("doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that stand earlier in the corpus."""
+    """All documents, without the passages that stand earlier in the corpus.
+
+    Rows without a ``doc_id``, or with a shared one, stay as they are.
+    """
     cut = remove_repeated_passages(docs, whole_characters=True).where("n_removed > 0").select(
         F.col("doc_id").alias("_cut_id"), F.col("kept").cast("string").alias("_kept"))
     text = F.when(F.col("_cut_id").isNotNull(), F.col("_kept")).otherwise(F.col("text"))
@@ -50,8 +66,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not repeat benchmark items."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    """Documents that do not repeat benchmark items; each row is judged by its own text."""
+    return _without(docs, contamination(_keyed(docs), read_table(spark, sf_dir, "benchmark")).where("contaminated"), _key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
