@@ -90,10 +90,14 @@ def fit(documents: DataFrame) -> Model:
     """
     work = WorkTables(documents.sparkSession, "language")
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & has_letter(F.col("text")))
-    turn = F.xxhash64("doc_id", F.lit(12))
-    # the limit for each language runs in every task before rows are dealt out
+    # one row for each language
+    counts = F.broadcast(documents.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("rows")))
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(12)), F.lit(1 << 40))
+    # about twice the rows needed of a common language are numbered, and all rows of a rare one
+    few = known.join(counts, F.col("lang") == F.col("_lang")).where(
+        turn * F.col("rows").cast("double") < 2.0 * ROWS_PER_LANGUAGE * (1 << 40))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(turn, "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= ROWS_PER_LANGUAGE)
+    chosen = few.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= ROWS_PER_LANGUAGE)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _presences(batches):

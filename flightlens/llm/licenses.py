@@ -10,12 +10,14 @@ the blocks around it, and their containment is then computed in full.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm import license_texts
 from flightlens.llm.word_join import placed_words, rarity
 
 
@@ -33,16 +35,30 @@ PHRASES = (
     Template("apache-2", "apache license version 2", 1.0, True),
     Template("cc-by-nc", "cc by nc", 1.0, True),
 )
-NOTICES = (
-    Template("gpl", "licensed under the gnu general public license version"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Template("mpl-2", "subject to the terms of the mozilla public license version 2 0"),
+#: Single lines by which texts name their terms.
+LINES = (
+    Template("gpl", "licensed under the GNU General Public License version"),
     Template("all-rights-reserved", "copyright all rights reserved", 1.0),
 )
+#: Whole licenses and notices, which may be changed in some words.
+TEXTS = (
+    Template("mit", license_texts.MIT),
+    Template("isc", license_texts.ISC),
+    Template("bsd", license_texts.BSD),
+    Template("zlib", license_texts.ZLIB),
+    Template("unlicense", license_texts.UNLICENSE),
+    Template("apache-2", license_texts.APACHE_2_NOTICE),
+    Template("gpl", license_texts.GPL_NOTICE),
+    Template("mpl-2", license_texts.MPL_2_NOTICE),
+)
+
+
+def words_of(text: str) -> list[str]:
+    """A template's words, parted as those of documents are."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
 
 
-def license_blocks(documents: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
+def license_blocks(documents: DataFrame, templates: Sequence[Template] = PHRASES + LINES + TEXTS) -> DataFrame:
     """``doc_id, n_words, blocks`` for every document.
 
     ``blocks`` has ``label, exact, start, words, containment`` for every block
@@ -51,7 +67,7 @@ def license_blocks(documents: DataFrame, templates: Sequence[Template] = PHRASES
     give one row; other columns are ignored.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame([(k, t.label, t.text.split(), t.containment, t.exact)
+    known = spark.createDataFrame([(k, t.label, words_of(t.text), t.containment, t.exact)
                                    for k, t in enumerate(templates)],
                                   "template int, label string, phrase array<string>, threshold double, exact boolean")
     vocabulary = known.select("template", F.explode(F.array_distinct("phrase")).alias("word"))
