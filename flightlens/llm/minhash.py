@@ -31,6 +31,8 @@ BANDS, ROWS = 32, 4
 LEAST_EQUAL_BITS = 90
 #: Larger buckets are compared in blocks of about this many members.
 BLOCK_MEMBERS = 2048
+#: Shingles of a block are laid out as a matrix up to this size, which takes a byte for each bit while it is made.
+MATRIX_BITS = 1 << 27
 
 _random = np.random.default_rng(20240607)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -91,9 +93,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in texts.slices(batches):
         sets = list(shingle_sets(data, offsets))
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary()),
+            batch.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets]),
             pa.array([np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in sets], pa.binary()),
-        ], ["doc", "shingles", "short"])
+        ], ["doc", "shingles", "size", "short"])
 
 
 def _similar(percent: int):
@@ -116,21 +118,33 @@ def _close_members(percent: int):
     def pairs_of(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         doc, component, block = (cell.column(x).to_numpy() for x in ("doc", "component", "block"))
         inner = cell.column("inner")[0].as_py()
+        size = cell.column("size").to_numpy()
         data, offsets = texts.utf8(cell.column("short").combine_chunks())
-        sizes = np.diff(offsets) // 4
+        held = np.diff(offsets) // 4
+        lost = size - held  # shingles of a document that share a short hash
+        owner = np.repeat(np.arange(len(doc)), held)
         _, shingle, count = np.unique(data.view(np.uint32), return_inverse=True, return_counts=True)
-        column = np.cumsum(count > 1) - 1
-        shared = count[shingle] > 1
-        bits = np.zeros((len(doc), -(-(column[-1] + 1) // 64) * 64), bool)
-        bits[np.repeat(np.arange(len(doc)), sizes)[shared], column[shingle[shared]]] = True
-        bits = np.packbits(bits, axis=1).view(np.uint64)
-        names, sizes_of = np.unique(component, return_counts=True)
+        several = count[shingle] > 1
+        owner, column = owner[several], (np.cumsum(count > 1) - 1)[shingle[several]]
+        width = -(-int((count > 1).sum()) // 64) * 64
+        if len(doc) * width <= MATRIX_BITS:
+            bits = np.zeros((len(doc), width), bool)
+            bits[owner, column] = True
+            bits = np.packbits(bits, axis=1).view(np.uint64)
+            common = lambda k: np.bitwise_count(bits & bits[k]).sum(1, dtype=np.int64)
+        else:  # long texts
+            marked = np.zeros(width, bool)
+
+            def common(k):
+                marked[:] = False
+                marked[column[owner == k]] = True
+                return np.bincount(owner[marked[column]], minlength=len(doc))
+        names, members = np.unique(component, return_counts=True)
         found = []
         # every pair across components has a member outside of the largest one
-        for k in np.flatnonzero(component != names[sizes_of.argmax()]):
-            both = np.bitwise_count(bits & bits[k]).sum(1, dtype=np.int64)
-            # two shingles of a document may share a short hash, so allow for one either way
-            near = 100 * (both + 1) >= percent * (sizes + sizes[k] - both - 1)
+        for k in np.flatnonzero(component != names[members.argmax()]):
+            both = common(k) + np.minimum(lost, lost[k])
+            near = 100 * both >= percent * (size + size[k] - both)
             near &= (component != component[k]) & (inner | (block != block[k]))
             found += [(k, other) for other in np.flatnonzero(near)]
         one, other = np.array(found, np.int64).reshape(-1, 2).T
@@ -176,7 +190,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     members = work.keep("members", banded.join(shared, "bucket"))
     sets = work.keep("sets", documents.join(
         members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").mapInArrow(
-            _full_sets, "doc long, shingles binary, short binary"))
+            _full_sets, "doc long, shingles binary, size long, short binary"))
     component = components(_links(members, sets, percent, work), work)
 
     named = classes.select("set_key", "doc").join(component, F.col("doc") == F.col("node"), "left")
@@ -210,7 +224,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, work: WorkTables)
              .select("doc", "component", "block", F.xxhash64(
                  "bucket", F.least("block", "facing"), F.greatest("block", "facing")).alias("cell"),
                  (F.col("block") == F.col("facing")).alias("inner")))
-    cells = cells.join(sets.select("doc", "short"), "doc").repartition("cell").sortWithinPartitions("cell")
+    cells = cells.join(sets.select("doc", "size", "short"), "doc").repartition("cell").sortWithinPartitions("cell")
     across = cells.mapInArrow(_close_members(percent), "one long, other long")
     return links.union(_verified(across, sets, percent, work))
 

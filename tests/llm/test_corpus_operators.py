@@ -49,7 +49,9 @@ def by_id(rows, key="doc_id"):
     return {r[key]: r for r in rows.collect()}
 
 
-def test_near_duplicates(documents):
+@pytest.mark.parametrize("matrix_bits", [minhash.MATRIX_BITS, 0], ids=["matrix", "long texts"])
+def test_near_duplicates(documents, monkeypatch, matrix_bits):
+    monkeypatch.setattr(minhash, "MATRIX_BITS", matrix_bits)
     sets = []
     for text in TEXTS:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
