@@ -9,6 +9,7 @@ the ids are put together again. The ids equal those of the whole text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,47 +38,45 @@ class Encoder:
         # tasks fill the cores already, so the library's own threads only add work
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.control = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.tokenizer.encode_special_tokens = True  # words are ordinary text; see `encode` for control strings
+        self.tokenizer.encode_special_tokens = True  # words are ordinary text; control strings are known from the start
+        self.control = {x.content.encode(): k for k, x in self.tokenizer.get_added_tokens_decoder().items()}
         self.zero, = self.tokenizer.encode("0", add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self.first, self.count = np.empty(0, np.int64), np.empty(0, np.int64)
+        """Remember nothing but the control strings."""
+        strings = [texts.LOWER[np.frombuffer(x, np.uint8)] for x in self.control]
+        keys = np.array([texts.Fingerprints(x).of(np.array([0]), np.array([len(x)]))[0] for x in strings], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.ids = keys[order], np.array(list(self.control.values()), np.uint32)[order]
+        self.first, self.count = np.arange(len(keys)), np.ones(len(keys), np.int64)
+
+    def _control_spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where the vocabulary's control strings stand inside texts."""
+        whole = data.tobytes()
+        for string in self.control:
+            at = whole.find(string)
+            while at >= 0:
+                end = at + len(string)
+                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end - 1, "right"):
+                    yield at, end
+                at = whole.find(string, end)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the ``len + 1`` places where each text's ids begin.
 
         Control strings of the vocabulary, such as ``<|endoftext|>``, get their own ids.
         """
-        ids, begin = self._encode_words(data, offsets)
-        whole = data.tobytes()
-        marked = set()
-        for string in self.control:
-            at = whole.find(string)
-            while at >= 0:
-                text = int(np.searchsorted(offsets, at, "right")) - 1
-                marked.add(text)
-                at = whole.find(string, max(at + 1, int(offsets[text + 1]) - len(string) + 1))
-        if not marked:
-            return ids, begin
-        # the library encodes the few texts with control strings as a whole
-        each = [ids[a:b] for a, b in zip(begin[:-1], begin[1:])]
-        self.tokenizer.encode_special_tokens = False
-        for text in marked:
-            read = whole[offsets[text]:offsets[text + 1]].decode("utf-8", "replace")
-            each[text] = np.array(self.tokenizer.encode(read, add_special_tokens=False).ids, np.uint32)
-        self.tokenizer.encode_special_tokens = True
-        return np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
-
-    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        control = list(self._control_spans(data, offsets))
         data = texts.LOWER[data]
         kinds = _KINDS[data]
         cut = np.ones(len(data) + 1, bool)
         left, right = kinds[:-1], kinds[1:]
         cut[1:-1] = ((left != right) & (left != 4) & (right != 4)) | (left == 2) & (right == 2) | (left == 0) | (right == 0)
         cut[offsets] = True
+        for start, end in control:
+            cut[start + 1:end] = False
+            cut[[start, end]] = True
         edges = np.flatnonzero(cut)
         filled = kinds[edges[:-1]] > 0
         starts, ends = edges[:-1][filled], edges[1:][filled]
