@@ -20,7 +20,7 @@ import sys
 from flightlens.session import build_session
 from flightlens.streaming import live
 
-PLAN_MODULES = ("flight_metrics", "flight_trips", "landing_jobs", "serving_jobs", "stream_jobs")
+PLAN_MODULES = ("flight_metrics", "flight_trips", "landing_jobs", "nightly_jobs", "serving_jobs", "stream_jobs")
 
 
 def find_job(name: str):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.flight_exprs import truncate
+from flightlens.operators.cleaning import clean_flight_times
 
 
 def airport_visits(flights: DataFrame) -> DataFrame:
@@ -230,3 +231,41 @@ def airline_monthly_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFr
     return months.join(airlines.select("airline_id", "airline_name"), "airline_id", "left").select(
         "airline_id", "airline_name", "year", "month", "flights", "cancelled", "diverted", "mean_delay",
         "previous_mean_delay")
+
+
+def knock_on_delays(flights: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per airport, the mean departure delay after late and after punctual arrivals.
+
+    A departure's inbound delay is the mean delay of the flights that landed at its
+    airport in the ``minutes`` before it, on the same date. Flights that land after
+    midnight are left out, and so are departures without such an arrival.
+
+    Departures of one minute share their inbound delay. So flights are first summed
+    per airport, date and minute, and a window looks back over at most 1,440 rows a
+    day; no departure is ever paired with single arrivals.
+    """
+    clean = clean_flight_times(flights)
+    same_day = F.col("arr_minute") >= F.col("dep_minute")
+    ends = clean.select("flight_date", F.explode(F.array(
+        F.struct(F.col("origin").alias("airport"), F.col("dep_minute").alias("minute"),
+                 F.col("dep_delay").alias("departed"), F.lit(None).cast("double").alias("arrived")),
+        F.struct(F.col("dest").alias("airport"), F.when(same_day, F.col("arr_minute")).alias("minute"),
+                 F.lit(None).cast("double").alias("departed"), F.col("arr_delay").alias("arrived")),
+    )).alias("end")).select("flight_date", "end.*")
+    by_minute = (ends.where(F.col("minute").isNotNull() & F.coalesce("departed", "arrived").isNotNull())
+                 .groupBy("airport", "flight_date", "minute")
+                 .agg(F.sum("departed").alias("delay_sum"), F.count("departed").alias("departures"),
+                      F.sum("arrived").alias("arrived")))
+    before = Window.partitionBy("airport", "flight_date").orderBy("minute").rangeBetween(-minutes, -1)
+    inbound = (by_minute.withColumn("late", F.sum("arrived").over(before) > 0)
+               .where(F.col("late").isNotNull() & (F.col("departures") > 0)))
+
+    def count_and_sum(late: Column) -> tuple[Column, Column]:
+        return F.sum(F.when(late, F.col("departures")).otherwise(0)), F.sum(F.when(late, F.col("delay_sum")))
+
+    late_count, late_sum = count_and_sum(F.col("late"))
+    punctual_count, punctual_sum = count_and_sum(~F.col("late"))
+    return inbound.groupBy("airport").agg(
+        late_count.alias("after_late"), (late_sum / F.nullif(late_count, F.lit(0))).alias("late_mean"),
+        punctual_count.alias("after_punctual"),
+        (punctual_sum / F.nullif(punctual_count, F.lit(0))).alias("punctual_mean"))

@@ -16,6 +16,7 @@ MODULES = [
     "flightlens.plans.flight_metrics",
     "flightlens.plans.flight_trips",
     "flightlens.plans.landing_jobs",
+    "flightlens.plans.nightly_jobs",
     "flightlens.plans.serving_jobs",
     "flightlens.plans.stream_jobs",
 ]
