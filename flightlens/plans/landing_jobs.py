@@ -17,7 +17,7 @@ from flightlens.session import new_work_dir
 from flightlens.sinks import landed
 from flightlens.sinks.topic import lines_as_messages
 from flightlens.sinks.trip_table import trip_table
-from flightlens.sources.tables import landed_lines, topic_dump
+from flightlens.sources.tables import landed_lines, table_files, topic_dump
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming.jobs import ingest_topic_stream
 
@@ -113,7 +113,7 @@ def ingest_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets committed in a checkpoint.
     """
     work = new_work_dir(spark, "topic_landing")
-    stream = read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True,
+    stream = read_topic_archive(spark, *table_files(spark, data_dir, "ontime_messages"), streaming=True,
                                 max_files_per_trigger=64)
     ingest_topic_stream(spark, stream, f"{work}/landed", f"{work}/checkpoint")
     return landed.read_flights(spark, f"{work}/landed", RECORD_KEYS)

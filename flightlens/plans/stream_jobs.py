@@ -22,7 +22,7 @@ from flightlens.session import new_work_dir
 from flightlens.sinks.item_folder import ItemFolder, read_items
 from flightlens.sinks.trip_table import merge_trips, trip_table
 from flightlens.sources.landing import EVERY_AGE
-from flightlens.sources.tables import read_table
+from flightlens.sources.tables import read_table, table_files
 from flightlens.sources.topic import read_topic_archive
 from flightlens.streaming import jobs
 
@@ -32,7 +32,7 @@ def topic_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 64)
 
     Messages are parsed in the splits in which they are read.
     """
-    return read_topic_archive(spark, data_dir, pattern="ontime_messages.parquet", streaming=True,
+    return read_topic_archive(spark, *table_files(spark, data_dir, "ontime_messages"), streaming=True,
                               max_files_per_trigger=files_per_batch)
 
 
@@ -40,7 +40,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A Parquet table of ``data_dir`` as a stream of rows, at most ``files_per_batch`` files a batch."""
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFileAge", EVERY_AGE).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    folder, pattern = table_files(spark, data_dir, name)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def _work(spark: SparkSession, job: str) -> tuple[str, str]:

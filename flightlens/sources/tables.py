@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.sinks import storage
 
 #: Setting with the number of tasks over which lines and messages are dealt before they are parsed.
 PARSE_TASKS = "spark.flightlens.parseTasks"
@@ -32,6 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream one table of ``data_dir`` from, and the pattern of its files' names.
+
+    A table is one file among those of ``data_dir``, or a folder of files. A file
+    stream reads folders only, and its pattern applies to files, not to folders.
+    """
+    file = f"{name}.parquet"
+    return (table_path(data_dir, name), "*") if file in storage.subfolders(spark, data_dir) else (data_dir, file)
+
+
 def ontime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight records as landed, one row per reported flight (15 columns)."""
     return read_table(spark, data_dir, "ontime")
