@@ -31,6 +31,7 @@ def parts_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, batch_job", [
     (stream_jobs.console_top_airports, metrics.top_airports),
     (stream_jobs.stream_airport_traffic_table, metrics.airport_traffic),
+    (stream_jobs.stream_busiest_airports, metrics.top_airports),
 ], ids=lambda f: f.__name__)
 def test_stream_equals_the_batch_answer(spark, parts_dir, job, batch_job):
     assert rows(job(spark, parts_dir)) == rows(batch_job(flights_from_rows(spark)))
