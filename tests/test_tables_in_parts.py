@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.operators import metrics
 from flightlens.plans import landing_jobs, stream_jobs
@@ -16,6 +17,13 @@ def rows(df):
     return sorted(map(tuple, df.collect()))
 
 
+def delay_items(flights):
+    """The batch answers that the store of running delays holds."""
+    answers = {"2.1": metrics.airport_carrier_delay, "2.2": metrics.route_departure_delay, "2.4": metrics.route_arrival_delay}
+    parts = [answer(flights).select(F.lit(question), "*") for question, answer in answers.items()]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 @pytest.fixture(scope="module")
 def parts_dir(spark, tmp_path_factory):
     """A data folder whose topic dump and orders (made up for the test) are two files each."""
@@ -32,6 +40,7 @@ def parts_dir(spark, tmp_path_factory):
     (stream_jobs.console_top_airports, metrics.top_airports),
     (stream_jobs.stream_airport_traffic_table, metrics.airport_traffic),
     (stream_jobs.stream_busiest_airports, metrics.top_airports),
+    (stream_jobs.stream_delays_to_store, delay_items),
 ], ids=lambda f: f.__name__)
 def test_stream_equals_the_batch_answer(spark, parts_dir, job, batch_job):
     assert rows(job(spark, parts_dir)) == rows(batch_job(flights_from_rows(spark)))
