@@ -43,6 +43,7 @@ def parts_dir(spark, tmp_path_factory):
     (stream_jobs.stream_delays_to_store, delay_items),
     (stream_jobs.stream_route_arrival_delay_table, metrics.route_arrival_delay),
     (stream_jobs.stream_route_departure_delay_table, metrics.route_departure_delay),
+    (stream_jobs.stream_weekday_delay_ranking, metrics.best_weekdays),
 ], ids=lambda f: f.__name__)
 def test_stream_equals_the_batch_answer(spark, parts_dir, job, batch_job):
     assert rows(job(spark, parts_dir)) == rows(batch_job(flights_from_rows(spark)))
