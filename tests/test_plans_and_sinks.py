@@ -47,6 +47,11 @@ def test_top_k_does_not_sort_everything(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_text(flight_metrics.top_airports(spark, small_dir))
 
 
+def test_joined_trips_go_straight_to_the_result(spark, small_dir):
+    above_the_join = plan_text(flight_trips.best_trips_per_destination(spark, small_dir)).partition("Join")[0]
+    assert "Exchange" not in above_the_join and "Aggregate" not in above_the_join
+
+
 def test_heavy_hitters_stay_within_bound(spark):
     # made-up skewed keys: one key holds a third of the rows
     rng = random.Random(11)
