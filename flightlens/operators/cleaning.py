@@ -41,9 +41,11 @@ def clean_flight_times(flights: DataFrame) -> DataFrame:
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies.
 
-    Rows are copies when every column is equal, nulls equal to nulls.
+    Rows are copies when every column is equal, nulls equal to nulls. Few rows have
+    copies, so counting within each split first would hold nearly all its rows in
+    memory. Rows are dealt out by their values instead and counted once.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    return (df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
 
 

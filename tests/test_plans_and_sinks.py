@@ -52,6 +52,15 @@ def test_joined_trips_go_straight_to_the_result(spark, small_dir):
     assert "Exchange" not in above_the_join and "Aggregate" not in above_the_join
 
 
+@pytest.mark.parametrize("job", [
+    flight_trips.repeated_flight_rows,
+], ids=lambda f: f.__name__)
+def test_rows_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
+    """No task groups a whole split of the table, whose groups are nearly as many as its rows."""
+    below_the_exchange = plan_text(job(spark, small_dir)).rpartition("Exchange")[2]
+    assert "FileScan" in below_the_exchange and "Aggregate" not in below_the_exchange
+
+
 def test_heavy_hitters_stay_within_bound(spark):
     # made-up skewed keys: one key holds a third of the rows
     rng = random.Random(11)
