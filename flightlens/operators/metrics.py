@@ -242,10 +242,13 @@ def knock_on_delays(flights: DataFrame, minutes: int = 60) -> DataFrame:
 
     Departures of one minute share their inbound delay. So flights are first summed
     per airport, date and minute, and a window looks back over at most 1,440 rows a
-    day; no departure is ever paired with single arrivals.
+    day; no departure is ever paired with single arrivals. Both work on flights dealt
+    out by airport and date, so a task holds the minutes of its own days only. The
+    number of parts is given, or Spark would join small parts into fewer large ones.
     """
     clean = clean_flight_times(flights)
     same_day = F.col("arr_minute") >= F.col("dep_minute")
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ends = clean.select("flight_date", F.explode(F.array(
         F.struct(F.col("origin").alias("airport"), F.col("dep_minute").alias("minute"),
                  F.col("dep_delay").alias("departed"), F.lit(None).cast("double").alias("arrived")),
@@ -253,7 +256,7 @@ def knock_on_delays(flights: DataFrame, minutes: int = 60) -> DataFrame:
                  F.lit(None).cast("double").alias("departed"), F.col("arr_delay").alias("arrived")),
     )).alias("end")).select("flight_date", "end.*")
     by_minute = (ends.where(F.col("minute").isNotNull() & F.coalesce("departed", "arrived").isNotNull())
-                 .groupBy("airport", "flight_date", "minute")
+                 .repartition(parts, "airport", "flight_date").groupBy("airport", "flight_date", "minute")
                  .agg(F.sum("departed").alias("delay_sum"), F.count("departed").alias("departures"),
                       F.sum("arrived").alias("arrived")))
     before = Window.partitionBy("airport", "flight_date").orderBy("minute").rangeBetween(-minutes, -1)

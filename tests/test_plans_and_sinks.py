@@ -53,7 +53,7 @@ def test_joined_trips_go_straight_to_the_result(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [
-    flight_trips.repeated_flight_rows,
+    flight_trips.repeated_flight_rows, flight_trips.knock_on_delays,
 ], ids=lambda f: f.__name__)
 def test_rows_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
     """No task groups a whole split of the table, whose groups are nearly as many as its rows."""
