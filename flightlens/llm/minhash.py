@@ -69,7 +69,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in texts.slices(batches):
+    for batch, data, offsets in texts.slices(batches, limit=texts.SMALL_SLICE_BYTES):
         sizes, keys, signatures = [], [], np.zeros((len(batch), BANDS * ROWS), np.uint32)
         for k, shingles in enumerate(shingle_sets(data, offsets)):
             sizes.append(len(shingles))
@@ -90,7 +90,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in texts.slices(batches):
+    for batch, data, offsets in texts.slices(batches, limit=texts.SMALL_SLICE_BYTES):
         sets = list(shingle_sets(data, offsets))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets]),

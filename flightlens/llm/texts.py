@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+#: For scans that hold many numbers for each word: their arrays fit a core's cache, and a worker process stays small.
+SMALL_SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _powers = np.ones(1, np.uint64)
@@ -104,7 +106,7 @@ class Fingerprints:
     def __init__(self, data: np.ndarray):
         global _powers, _inverses
         if len(_powers) < len(data) + 1:
-            size = max(len(data) + 1, SLICE_BYTES + 1)
+            size = 1 << len(data).bit_length()
             _powers, _inverses = (np.cumprod(np.append(np.uint64(1), np.full(size - 1, x, np.uint64)), dtype=np.uint64)
                                   for x in (_BASE, pow(_BASE, -1, 1 << 64)))
         self.sums = np.zeros(len(data) + 1, np.uint64)

@@ -60,7 +60,7 @@ def train(examples: Iterator[tuple[np.ndarray, int]]) -> np.ndarray:
 
 
 def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in texts.slices(batches):
+    for batch, data, offsets in texts.slices(batches, limit=texts.SMALL_SLICE_BYTES):
         buckets, owner = features(data, offsets)
         keys = np.unique(owner * BUCKETS + buckets)
         cuts = np.searchsorted(keys, np.arange(len(batch) + 1) * BUCKETS)
@@ -104,7 +104,7 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        for batch, data, offsets in texts.slices(batches):
+        for batch, data, offsets in texts.slices(batches, limit=texts.SMALL_SLICE_BYTES):
             buckets, owner = features(data, offsets)
             told = np.flatnonzero(weights[buckets])
             keys = np.unique(owner[told] * BUCKETS + buckets[told])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def by_id(rows, key="doc_id"):
     return {r[key]: r for r in rows.collect()}
 
 
+def test_scans_of_many_texts_stay_small():
+    """A worker process holds the numbers of a small part of a batch at a time, not of the whole batch."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": [prose(400)] * 1000, "turn": range(1000), "toxic": [0] * 1000})
+    for scan in (minhash._signatures, minhash._full_sets, toxicity._distinct_features):
+        tracemalloc.start()
+        try:
+            assert sum(len(found) for found in scan(iter([batch]))) == len(batch)
+            assert tracemalloc.get_traced_memory()[1] < 10 * batch.nbytes
+        finally:
+            tracemalloc.stop()
+
+
 @pytest.mark.parametrize("matrix_bits", [minhash.MATRIX_BITS, 0], ids=["matrix", "long texts"])
 def test_near_duplicates(documents, monkeypatch, matrix_bits):
     monkeypatch.setattr(minhash, "MATRIX_BITS", matrix_bits)
