@@ -50,10 +50,11 @@ class PartedTable:
     """A table of ``schema`` under ``root``, replaced by values of the string column ``part``.
 
     Parts are few (days, months): their names are held by the driver and stand in
-    the lists. ``file_bytes`` is the size from which a file needs no merging.
+    the lists. ``file_bytes`` is the size from which a file needs no merging. A merge sorts
+    the rows of one file in one task, and in memory they take many times that size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str, file_bytes: int = 128 << 20):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str, file_bytes: int = 32 << 20):
         self.spark, self.root, self.schema, self.part = spark, root.rstrip("/"), schema, part
         self.file_bytes = file_bytes
         self._made: set[str] = set()  # paths that this object wrote and that are current

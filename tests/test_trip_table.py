@@ -51,6 +51,17 @@ def test_merge_corrects_totals_and_rewrites_only_changed_dates(spark, scratch):
     assert table_rows(table.read(), *TRIP_COLS) == merged
 
 
+def test_upkeep_deals_a_merge_over_tasks(spark, scratch, monkeypatch):
+    """Two writes of 24 MB, a size made up for the test, are more than one task sorts."""
+    table = trip_table(spark, os.path.join(scratch, "trips"))
+    for day in ("2008-01-01", "2008-01-03"):
+        table.replace(spark.createDataFrame([x for x in NEW if x[1] == day], TRIP_SCHEMA), [day])
+    size = storage.size
+    monkeypatch.setattr(storage, "size", lambda *args: (size(*args)[0], 24 << 20))
+    assert table.upkeep().new_files == 2
+    assert table.read().count() == len(NEW)
+
+
 def test_upkeep_merges_small_writes_and_removes_by_age(spark, scratch):
     table = trip_table(spark, os.path.join(scratch, "trips"))
     for day in range(1, 9):
