license_notices: find words by the characters they hold

Symptom: license_notices took 531 CPU seconds per GB of documents, nearly all of them in the two scans that split texts into words.
Evidence: On 0.1 GB of documents, splitting alone took 22 s with the pattern that excludes the characters between words, and 5 to 7 s with one that lists the characters of words.
Fix: The pattern for words now lists letters, digits and non-ASCII characters. It matches exactly the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 944 -> 391 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8257 -> 2073 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 126 -> 31 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 446 -> 347 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -39,9 +39,13 @@ def lower_ascii(text: Column) -> Column:
 
 
 def alphanumeric_words(text: Column) -> Column:
-    """The lower-case words of ASCII letters, digits and non-ASCII characters; null has none."""
+    """The lower-case words of ASCII letters, digits and non-ASCII characters; null has none.
+
+    The pattern lists a word's characters, most frequent first: Java tests them in this order, and
+    takes several times as long for a class that lists the characters between words instead.
+    """
     return F.regexp_extract_all(F.coalesce(lower_ascii(text), F.lit("")),
-                                F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+                                F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), F.lit(0))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",

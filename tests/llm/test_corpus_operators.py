@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.llm import (
-    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, toxicity, wavelet)
+    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, texts, toxicity, wavelet)
 
 # columns with names that the operators use themselves
 SCHEMA = "doc_id long, text string, start string, kept string, component string"
@@ -81,6 +81,14 @@ def test_near_duplicates(documents, monkeypatch, matrix_bits):
         (len(x), c, c == k) for k, (x, c) in enumerate(zip(sets, component))]
 
 
+def test_words_hold_every_letter_digit_and_non_ascii_character(spark):
+    characters = "".join(map(chr, [*range(0x3000), 0xD7FF, 0xE000, 0xFFFD, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]))
+    rows = [(characters,), (" ".join(characters),), (None,), ("",), (" .\n",)]
+    found = spark.createDataFrame(rows, "text string").select(texts.alphanumeric_words(F.col("text"))).collect()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    assert [r[0] for r in found] == [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower)) for text, in rows]
+
+
 def test_contamination(spark, documents):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE), (3, "one two"), (4, None), (5, "")],
                                       "item_id long, text string")
