benchmark_passages: split each text once when counting words

Symptom: benchmark_passages took 556 CPU seconds per GB of documents, and the scan that only counts words took 182 s of tasks, twice as long as the scan that looks for passages.
Evidence: The plan splits every text in a filter that Spark derives from explode (texts without words), and then again for the words themselves.
Fix: The count uses explode_outer, for which Spark derives no such filter; the join with the vocabulary drops the empty row of a text without words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1074 -> 507 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 9458 -> 2280 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 142 -> 31 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 420 -> 363 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -39,7 +39,8 @@ def placed_words(documents: DataFrame) -> DataFrame:
 def rarity(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``word, frequency`` for each distinct ``word`` of ``vocabulary``, counted over all documents."""
     vocabulary = vocabulary.select("word").distinct()
-    placed = document_words(documents).select(F.explode("words").alias("word"))
+    # explode would first filter out texts without words, and split every text twice for that
+    placed = document_words(documents).select(F.explode_outer("words").alias("word"))
     counts = None
     for part in broadcast_parts(vocabulary, F.octet_length("word") + 16, "word"):
         found = placed.join(part, "word").groupBy("word").count()

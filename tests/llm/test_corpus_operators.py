@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.llm import (
-    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, texts, toxicity, wavelet)
+    chat, decontamination, embeddings, licenses, minhash, packing, repeated_passages, sharding, texts, toxicity, wavelet,
+    word_join)
 
 # columns with names that the operators use themselves
 SCHEMA = "doc_id long, text string, start string, kept string, component string"
@@ -89,6 +90,13 @@ def test_words_hold_every_letter_digit_and_non_ascii_character(spark):
     assert [r[0] for r in found] == [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower)) for text, in rows]
 
 
+def test_counting_words_splits_each_text_once(spark, documents):
+    vocabulary = spark.createDataFrame([("one",), ("ONE",), ("absent",), ("",), (None,)], "word string")
+    counted = word_join.rarity(documents, vocabulary)
+    assert {(r.word, r.frequency) for r in counted.collect()} == {("one", 2), ("ONE", 0), ("absent", 0), ("", 0), (None, 0)}
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_contamination(spark, documents):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE), (3, "one two"), (4, None), (5, "")],
                                       "item_id long, text string")
