@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from flightlens.operators import cleaning, metrics, trips
@@ -87,6 +89,26 @@ def test_best_trips_per_destination(flights):
     assert rows(trips.best_trips(flights, per_destination=True), *TRIP_COLS) == sorted(BEST + extra)
 
 
+def test_trips_whose_routes_print_alike(spark):
+    # made-up airport codes with dashes, and one that is missing
+    legs = [("A", "B-C", 800, 5), ("A-B", "C", 800, 3), ("X", "Y", 800, 1), ("X", "Y-Z", 800, 2), (None, "Y", 800, 4),
+            ("B-C", "D", 1500, 1), ("C", "D", 1500, 2), ("Y", "Z-W", 1500, 9), ("Y-Z", "W", 1500, 0), ("Y", "V", 1500, 6)]
+    flights = spark.createDataFrame(
+        [(date(2008, 3, 1 if time < 1200 else 3), origin, dest, time, float(delay), 0.0, "PA", k)
+         for k, (origin, dest, time, delay) in enumerate(legs)],
+        "flight_date date, origin string, dest string, dep_time int, dep_delay double, arr_delay double, carrier string, flight_num int")
+    assert rows(trips.best_trips(flights, per_destination=True), "route", "flight_xy", "flight_yz", "total_delay") == [
+        ("A-B-C-D", "PA1", "PA6", 5), ("X-Y-V", "PA2", "PA9", 7), ("X-Y-Z-W", "PA3", "PA8", 2),
+        ("Y-V", "PA4", "PA9", 10), ("Y-Z-W", "PA4", "PA7", 13)]
+
+
+def test_trips_are_joined_once_where_no_code_has_a_dash(flights):
+    found = trips.best_trips(flights, per_destination=True)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Join [") == 1
+
+
 def test_noon_is_in_neither_leg(flights):
     assert flights.where("dep_time = 1200").count() == 2
     assert trips.first_legs(flights).where("dep_time = 1200").count() == 0
